@@ -144,7 +144,7 @@ SELECT n.grp, n.n, gm.gram, c.atb, n.btb FROM n JOIN gm USING (grp) JOIN c USING
 
 SOFT_THRESHOLD_SQL = """
 SELECT row_id, CASE WHEN features IS NULL THEN NULL ELSE
-  list_transform(features, a -> greatest(a - 1.0, 0.0) - greatest(-a - 1.0, 0.0)) END AS shrunk
+  list_transform(features, lambda a: greatest(a - 1.0, 0.0) - greatest(-a - 1.0, 0.0)) END AS shrunk
 FROM regression_rows
 """
 
@@ -153,7 +153,7 @@ WITH e AS (SELECT i.i AS i, r.features[i.i + 1] AS v FROM regression_rows r, ran
 m AS (SELECT i, avg(v) AS mu, CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS sd FROM e GROUP BY i),
 s AS (SELECT list(mu ORDER BY i) AS mus, list(sd ORDER BY i) AS sds FROM m)
 SELECT row_id, CASE WHEN features IS NULL THEN NULL ELSE
-  list_transform(range(100), i -> (features[i + 1] - mus[i + 1]) / sds[i + 1]) END AS scaled
+  list_transform(range(100), lambda i: (features[i + 1] - mus[i + 1]) / sds[i + 1]) END AS scaled
 FROM regression_rows, s
 """
 
