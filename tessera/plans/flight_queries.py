@@ -377,3 +377,13 @@ GROUP BY dofM, dofW, carrier, tailnum, flnum, org_id, origin, dest_id, dest, crs
 HAVING count(*) >= 2
 """
 
+
+
+def flight_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty-section report, appended as text under the shared folder; returns its lines."""
+    from tessera.operators import flight_report as report
+    from tessera.session import stable_path
+
+    lines = report.report_lines(_flights(spark, data_dir))
+    report.write_report(lines, stable_path(spark, "flight_report"))
+    return lines
