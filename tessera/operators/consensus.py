@@ -82,7 +82,7 @@ def lasso_row_consensus(
 def lasso_block_consensus(
     df: DataFrame, blocks: int = 8, alpha: float = 0.01, rho: float | None = None,
     max_rounds: int = 200, tol: float = 1e-7, features: str = "features", label: str = "label",
-    key: str = "row_id",
+    key: str = "row_id", relax: float = 1.6,
 ) -> DataFrame:
     """Consensus ADMM over ``blocks`` hashed row blocks; returns the model row.
 
@@ -111,12 +111,15 @@ def lasso_block_consensus(
     rounds = 0
     for rounds in range(1, max_rounds + 1):
         xs = _block_updates(stats, z, nu, rho)
-        xbar = np.mean([xs[b] for b in ids], axis=0)
+        # Over-relaxation (Boyd et al. 2011, 3.4.3) mixes the previous
+        # consensus point into each block's update; 1.6 is the usual factor.
+        xh = {b: relax * xs[b] + (1.0 - relax) * z for b in ids}
+        xbar = np.mean([xh[b] for b in ids], axis=0)
         nubar = np.mean([nu[b] for b in ids], axis=0)
         z_old = z
         z = K.soft(xbar + nubar / rho, alpha / (k * rho))
         for b in ids:
-            nu[b] = nu[b] + rho * (xs[b] - z)
+            nu[b] = nu[b] + rho * (xh[b] - z)
         r = np.sqrt(sum(np.sum((xs[b] - z) ** 2) for b in ids))
         s = rho * np.sqrt(k) * np.linalg.norm(z - z_old)
         if r < tol * max(1.0, np.linalg.norm(z)) and s < tol * max(1.0, rho * np.linalg.norm(nubar)):
