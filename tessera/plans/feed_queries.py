@@ -45,6 +45,13 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fi.quality_report(_feed(spark, data_dir))
 
 
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole feed and return its quarantine: rejected lines with the first failed check."""
+    target = scratch_path(spark, "feed_quarantine")
+    fi.merge(spark, target, _feed(spark, data_dir))
+    return fi.quarantine(spark, target)
+
+
 _D = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'"
 _I = "'[+-]?[0-9]+'"
 
@@ -105,3 +112,28 @@ SELECT c.file_name, CAST(sum(n_copies) AS BIGINT) AS n_rows, CAST(any_value(d.n_
        min(received_at) AS first_received
 FROM c JOIN d USING (file_name) GROUP BY c.file_name
 """
+
+def _reason_sql() -> str:
+    def t(i: int) -> str:
+        return f"trim(f[{i}], ' ')"
+
+    cases = ["WHEN len(f) < 17 THEN 'fewer than 17 fields'"]
+    for i, name in ((5, "flnum"), (17, "dist")):
+        cases.append(
+            f"WHEN NOT (regexp_full_match(f[{i}], {_I}) AND TRY_CAST(f[{i}] AS INTEGER) IS NOT NULL) "
+            f"THEN '{name} is not an integer'"
+        )
+    for i, name in ((10, "crsdeptime"), (13, "crsarrtime")):
+        cases.append(f"WHEN NOT regexp_full_match({t(i)}, {_D}) THEN '{name} is not a number'")
+    for i, name in ((11, "deptime"), (12, "depdelaymins"), (14, "arrtime"), (15, "arrdelay"), (16, "crselapsedtime")):
+        cases.append(
+            f"WHEN NOT ({t(i)} = '' OR regexp_full_match({t(i)}, {_D})) THEN '{name} is not a number or empty'"
+        )
+    return "CASE " + " ".join(cases) + " END"
+
+
+# Rejected lines of the whole feed with the first check they fail.
+FEED_QUARANTINE_SQL = f"""
+SELECT file_name, line_no, received_at, {_reason_sql()} AS reason, line
+FROM ({_classified_sql()}) c WHERE status = 'rejected'
+"""

@@ -79,6 +79,8 @@ def test_ingest_matches_sql(spark, scale):
     expected = duck(data).execute(feq.FLIGHT_FEED_INGEST_SQL).fetchall()
     assert_rows_close(feq.flight_feed_ingest(spark, data).collect(), expected)
     assert_rows_close(feq.flight_feed_merge(spark, data).collect(), expected)
+    rejected = duck(data).execute(feq.FEED_QUARANTINE_SQL).fetchall()
+    assert_rows_close(feq.feed_quarantine(spark, data).collect(), rejected)
     quality = duck(data).execute(feq.FEED_QUALITY_REPORT_SQL).fetchall()
     got = feq.feed_quality_report(spark, data).collect()
     assert_rows_close(got, quality)
