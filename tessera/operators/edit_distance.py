@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.bitparallel import levenshtein as _bitparallel
+from tessera.operators.partitioning import spread
 
 # Pairs whose longer string reaches this many characters use the bit-parallel kernel.
 LONG_PAIR_CHARS = 2000
@@ -109,7 +110,8 @@ def edit_distance_join(
     pair at distance 0; null strings never pair.
     """
     base = rows.filter(F.col(col).isNotNull()).select(F.col(key).alias("id"), F.col(col).alias("s"))
-    with_len = base.withColumn("n", F.length("s"))
+    # Each string expands into (k + 1)^2 (2k + 1) probe substrings: spread before expanding.
+    with_len = spread(base).withColumn("n", F.length("s"))
     # Index side: every segment of every string, keyed by its length.
     index = (
         with_len.select("id", "n", "s", F.explode(_segments(F.col("n"), k)).alias("g"))
@@ -149,12 +151,15 @@ def edit_distance_join(
     )
     strings_l = base.select(F.col("id").alias("left_id"), F.col("s").alias("ls"))
     strings_r = base.select(F.col("id").alias("right_id"), F.col("s").alias("rs"))
-    scored = (
-        cand.join(strings_l, "left_id")
-        .join(strings_r, "right_id")
-        .withColumn("distance", F.levenshtein(F.col("ls"), F.col("rs"), k))
-        .filter(F.col("distance") >= 0)
-    )
+    # Candidate ids are few bytes, so adaptive execution folds their shuffle
+    # into one or two partitions; verification is CPU-bound, so it gets an
+    # explicit round-robin repartition, whose task count is kept as given.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    pairs = cand.join(strings_l, "left_id").join(strings_r, "right_id").repartition(tasks)
+    # The distance is generated (not projected and then filtered) so that the
+    # optimizer cannot push the test into the join and compute it twice.
+    within = F.filter(F.array(F.levenshtein(F.col("ls"), F.col("rs"), k)), lambda d: d >= 0)
+    scored = pairs.select("left_id", "right_id", F.explode(within).alias("distance"))
     return scored.select("left_id", "right_id", F.col("distance").cast("int"))
 
 

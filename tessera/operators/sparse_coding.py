@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.vectors import dot, sub, sq_norm
+from tessera.operators.partitioning import spread
 
 # Largest dictionary accepted (rows x columns), since it is shipped to every task.
 MAX_DICTIONARY_CELLS = 4_000_000
@@ -185,14 +186,6 @@ def exact_codes(Z: np.ndarray, B: np.ndarray, A: np.ndarray) -> np.ndarray:
     return out
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Signals cost far more CPU than bytes; give them at least one task per shuffle partition."""
-    want = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    if rows.rdd.getNumPartitions() < want:
-        return rows.repartition(want)
-    return rows
-
-
 def _signal_matrix(rb: pa.RecordBatch, col: str, m: int) -> np.ndarray:
     lists = rb.column(col)
     widths = np.diff(lists.offsets.to_numpy())
@@ -235,7 +228,7 @@ def sparse_code(
         T.StructField("n_iter", T.IntegerType()), T.StructField("converged", T.BooleanType()),
     ])
     rows = signals.filter(F.col(col).isNotNull()).select(key, F.col(col).cast("array<double>").alias(col))
-    return _spread(rows).mapInArrow(run, schema)
+    return spread(rows).mapInArrow(run, schema)
 
 
 def sparse_code_history(
@@ -266,7 +259,7 @@ def sparse_code_history(
         T.StructField(c, T.DoubleType()) for c in ("objval", "r_norm", "s_norm", "eps_pri", "eps_dual")
     ])
     rows = signals.filter(F.col(col).isNotNull()).select(key, F.col(col).cast("array<double>").alias(col))
-    return _spread(rows).mapInArrow(run, schema)
+    return spread(rows).mapInArrow(run, schema)
 
 
 def measure_signals(df: DataFrame, A: np.ndarray, col: str = "code", out: str = "b_hat") -> DataFrame:
