@@ -28,6 +28,7 @@ def _partial_sums(by: list[str], features: str, label: str):
     def fold(batches):
         acc: dict = {}
         key_values: dict = {}
+        key_types: dict = {}
         dim = None
         for rb in batches:
             if rb.num_rows == 0:
@@ -44,6 +45,7 @@ def _partial_sums(by: list[str], features: str, label: str):
             x = lists.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dim)
             y = rb.column(label).to_numpy(zero_copy_only=False).astype(float)
             if by:
+                key_types = {c: rb.schema.field(c).type for c in by}
                 keys = list(zip(*[rb.column(c).to_pylist() for c in by]))
                 groups: dict = {}
                 for i, k in enumerate(keys):
@@ -68,7 +70,8 @@ def _partial_sums(by: list[str], features: str, label: str):
             return
         pos = np.arange(length, dtype=np.int32)
         for k, vec in acc.items():
-            cols = {c: pa.array([v] * length) for c, v in zip(by, key_values[k])}
+            # Key columns keep the input's Arrow types, as the declared schema expects.
+            cols = {c: pa.array([v] * length, type=key_types[c]) for c, v in zip(by, key_values[k])}
             cols["pos"] = pa.array(pos)
             cols["value"] = pa.array(vec)
             yield pa.RecordBatch.from_pydict(cols)

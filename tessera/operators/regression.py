@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.vectors import dot, l1_norm, literal_vector, sq_norm
+from tessera.functions.wide_vectors import WIDE, dot_with_vector, pair_dot
 from tessera.operators import linear_kernels as K
 from tessera.operators.joins import sized_side
 from tessera.operators.normal_equations import gram_statistics, usable_rows
@@ -204,9 +205,23 @@ def attach_model(df: DataFrame, model: DataFrame, by: list[str] | tuple[str, ...
 def predict(
     df: DataFrame, model: DataFrame, by: list[str] | tuple[str, ...] = (), features: str = "features"
 ) -> DataFrame:
-    """``prediction = a . coef + intercept``; null for null features or a group without a model."""
+    """``prediction = a . coef + intercept``; null for null features or a group without a model.
+
+    Narrow models are scored with built-in array functions; models of at
+    least ``WIDE`` coefficients in Arrow batches (one matrix product per batch).
+    """
+    by = list(by)
+    if not by:
+        row = model.select("coef", "intercept").first()
+        if row is not None and row.coef is not None and len(row.coef) >= WIDE:
+            return df.withColumn(
+                "prediction", dot_with_vector(features, row.coef) + F.lit(float(row.intercept))
+            )
     scored = attach_model(df, model, by)
-    return scored.withColumn("prediction", dot(features, "coef") + F.col("intercept")).drop("coef", "intercept")
+    # The model table holds one row per group, so its width costs nothing to read.
+    width = model.select(F.max(F.size("coef"))).first()[0] if by else None
+    product = pair_dot(features, "coef") if width is not None and width >= WIDE else dot(features, "coef")
+    return scored.withColumn("prediction", product + F.col("intercept")).drop("coef", "intercept")
 
 
 def mean_squared_error(
