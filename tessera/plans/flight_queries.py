@@ -229,6 +229,17 @@ CARRIER_DELAY_SHARE_SQL = _top_sql(
 )
 
 
+def carrier_delay_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every carrier's share of all delayed flights, no top-k limit."""
+    return fr.carrier_delay_shares(_flights(spark, data_dir)).select("carrier", "n_delayed", "share_pct")
+
+
+CARRIER_DELAY_SHARES_SQL = (
+    "SELECT carrier, count(*) AS n_delayed, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct "
+    "FROM flights WHERE depdelaymins > 0 GROUP BY carrier"
+)
+
+
 def top_carriers_by_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.top_carriers_by_flights(_flights(spark, data_dir), 5)
 

@@ -30,6 +30,7 @@ CASES = [
     ("carrier_haul_delay", fq.CARRIER_HAUL_DELAY_SQL),
     ("airport_traffic", fq.AIRPORT_TRAFFIC_SQL),
     ("carrier_delay_share", fq.CARRIER_DELAY_SHARE_SQL),
+    ("carrier_delay_shares", fq.CARRIER_DELAY_SHARES_SQL),
     ("top_carriers_by_flights", fq.TOP_CARRIERS_BY_FLIGHTS_SQL),
     ("top_carriers_by_delay", fq.TOP_CARRIERS_BY_DELAY_SQL),
     ("top_carriers_by_speed", fq.TOP_CARRIERS_BY_SPEED_SQL),
