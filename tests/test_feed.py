@@ -159,3 +159,16 @@ def test_report_sections(spark):
     parts = [r.line for r in lines if r.section == 15 and r.line_no >= 3]
     assert [p.split("\t")[0] for p in parts] == ["Morning", "Afternoon", "Evening", "Late Night"]
     assert all(len(v.split(".")[1]) == 2 for p in parts for v in p.split("\t")[1:] if v != "NULL")
+
+
+def test_read_flight_text_files(spark, tmp_path):
+    # Made-up delivered files for the test: each starts with the header, one has \r endings.
+    (tmp_path / "day1.csv").write_text("\n".join([ft.HEADER, GOOD, GOOD.replace("1608", "77")]) + "\n")
+    (tmp_path / "day2.csv").write_text(
+        "\r\n".join([ft.HEADER, GOOD.replace(",42,", ",-5,"), "3,1,QZ,short", ""]) + "\r\n"
+    )
+    got = ft.read_flight_text(spark, str(tmp_path)).collect()
+    assert sorted(r.dist for r in got) == [77, 1608, 1608]
+    assert sorted(r.depdelaymins for r in got) == [-5.0, 42.0, 42.0]
+    order = sorted(got, key=lambda r: (r.row_id._path, r.row_id._block, r.row_id._pos))
+    assert [r.dist for r in order if r.row_id._path.endswith("day1.csv")] == [1608, 77]
