@@ -53,38 +53,55 @@ def _cell(name: str, dtype: str, two_decimals: bool):
     return F.coalesce(c.cast("string"), F.lit("NULL"))
 
 
-def section_lines(index: int, title: str, table: DataFrame) -> DataFrame:
-    """Title, column header and one tab-separated line per row, numbered from 1."""
+def _sort_key(table: DataFrame, cols: list[tuple[str, str]]):
+    """A string key that orders a section's rows as the section is ranked.
+
+    Ranked sections sort by rank, band sections by band order, the rest by
+    their first column (weekday names; the other sections have one row).
+    Integers are zero-padded so that string order equals number order.
+    """
+    if "rank" in table.columns:
+        return F.lpad(F.col("rank").cast("string"), 12, "0")
+    for name, labels in (("haul", HAUL_LABELS), ("day_part", DAY_PART_LABELS)):
+        if name in table.columns:
+            pos = F.array_position(F.array(*map(F.lit, labels)), F.col(name))
+            return F.lpad(pos.cast("string"), 12, "0")
+    first = F.col(f"`{cols[0][0]}`")
+    return F.coalesce(first.cast("string"), F.lit("\uffff"))
+
+
+def section_rows(index: int, title: str, table: DataFrame) -> DataFrame:
+    """``(section, title, key, line)``: the title, the column header and one line per row.
+
+    Title and header carry keys that sort before every row.
+    """
     spark = table.sparkSession
     two = title in TWO_DECIMAL_SECTIONS
     cols = [(n, t) for n, t in table.dtypes if n not in ("rank", "_ord")]
-    if "rank" in table.columns:
-        order = [F.col("rank")]
-    elif "haul" in table.columns:
-        order = [F.array_position(F.array(*map(F.lit, HAUL_LABELS)), F.col("haul"))]
-    elif "day_part" in table.columns:
-        order = [F.array_position(F.array(*map(F.lit, DAY_PART_LABELS)), F.col("day_part"))]
-    else:
-        order = [F.col(f"`{n}`").asc_nulls_last() for n, _ in cols]
     body = table.select(
-        F.row_number().over(Window.orderBy(*order)).alias("n"),
+        F.concat(F.lit("2:"), _sort_key(table, cols)).alias("key"),
         F.concat_ws("\t", *[_cell(n, t, two) for n, t in cols]).alias("line"),
-    ).select((F.col("n") + 2).alias("line_no"), "line")
+    )
     head = spark.createDataFrame(
-        [(1, f"== {title} =="), (2, "\t".join(n for n, _ in cols))], "line_no int, line string"
+        [("0:", f"== {title} =="), ("1:", "\t".join(n for n, _ in cols))], "key string, line string"
     )
-    return head.unionByName(body.select(F.col("line_no").cast("int"), "line")).select(
-        F.lit(index).alias("section"), F.lit(title).alias("title"), "line_no", "line"
+    return head.unionByName(body).select(
+        F.lit(index).alias("section"), F.lit(title).alias("title"), "key", "line"
     )
 
 
 def report_lines(flights: DataFrame) -> DataFrame:
-    """The whole report as ``(section, title, line_no, line)``."""
-    parts = [section_lines(i, title, build(flights)) for i, (title, build) in enumerate(SECTIONS, start=1)]
+    """The whole report as ``(section, title, line_no, line)``.
+
+    Lines are numbered by one window partitioned by section; each partition
+    holds one small section.
+    """
+    parts = [section_rows(i, title, build(flights)) for i, (title, build) in enumerate(SECTIONS, start=1)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    numbered = out.withColumn("line_no", F.row_number().over(Window.partitionBy("section").orderBy("key")))
+    return numbered.select("section", "title", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def write_report(lines: DataFrame, path: str) -> None:

@@ -392,9 +392,13 @@ HAVING count(*) >= 2
 
 def flight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty-section report, appended as text under the shared folder; returns its lines."""
+    from pyspark import StorageLevel
+
     from tessera.operators import flight_report as report
     from tessera.session import stable_path
 
-    lines = report.report_lines(_flights(spark, data_dir))
+    # The report is a few hundred lines whatever the table size; keep it so
+    # that writing it and returning it do not compute the sections twice.
+    lines = report.report_lines(_flights(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     report.write_report(lines, stable_path(spark, "flight_report"))
     return lines
