@@ -40,7 +40,7 @@ _OPEN, _REPEATED, _REFINE = 0, 1, 2
 _POSITION_BITS = 20
 _BLOCK = 1 << 16
 #: Rows that a task holds before it settles them and passes them on.
-_FLUSH_ROWS = 1_000_000
+_FLUSH_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -145,10 +145,13 @@ def _settle(spec: Repeats, rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]
     state = np.where(again, _REPEATED, np.where(mixed & ~new_key, _REFINE, _OPEN)).astype(np.int8)
     # Rows that need no partner any more are dealt out evenly instead of by their bucket.
     own = mix(rows["doc"].astype(np.uint64), rows["start"].astype(np.uint64))
-    return {"key": np.where(state == _OPEN, rows["key"], own).view(np.int64), "content": rows["content"].view(np.int64),
-            "doc": rows["doc"], "start": rows["start"].astype(np.int32), "n": rows["n"].astype(np.int32),
-            "state": state, "mixed": mixed, "first_doc": np.where(again, first_doc, -1),
-            "first_start": np.where(again, first_start, -1).astype(np.int32)}
+    out = {"key": np.where(state == _OPEN, rows["key"], own).view(np.int64), "content": rows["content"].view(np.int64),
+           "doc": rows["doc"], "start": rows["start"].astype(np.int32), "n": rows["n"].astype(np.int32),
+           "state": state, "mixed": mixed, "first_doc": np.where(again, first_doc, -1),
+           "first_start": np.where(again, first_start, -1).astype(np.int32)}
+    back = np.empty(n, dtype=np.int64)
+    back[order] = np.arange(n)  # rows of a document stay together, which compresses far better
+    return {k: v[back] for k, v in out.items()}
 
 
 _ROWS = ("key long, content long, doc long, start int, n int, state tinyint, mixed boolean, "
