@@ -126,9 +126,12 @@ def split_words(data: np.ndarray, borders: np.ndarray, separators: np.ndarray) -
     last[:-1] &= ~inside[1:]
     last[heads[1:] - 1] = inside[heads[1:] - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return Words(starts, ends, span_ids(data, starts, ends), np.searchsorted(starts, borders))
+
+
+def span_ids(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit ids of byte ranges, by content alone."""
     up, down = _Powers.get(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_IDS[data] * up[:-1], out=total[1:])
-    ids = (total[ends] - total[starts]) * down[starts]
-    ids = mix(ids, (ends - starts).astype(np.uint64))
-    return Words(starts, ends, ids, np.searchsorted(starts, borders))
+    return mix((total[ends] - total[starts]) * down[starts], (ends - starts).astype(np.uint64))
