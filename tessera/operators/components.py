@@ -13,16 +13,10 @@ short, and a lost executor costs one round at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import scratch_path
-
-
-def _written(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    path = scratch_path(spark, "components")
-    rows.write.parquet(path)
-    return spark.read.parquet(path)
+from tessera.session import discard, scratch_path
 
 
 def _stars(edges: DataFrame) -> DataFrame:
@@ -44,15 +38,18 @@ def component_roots(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     Edges with a null end and loops are ignored. The result is a written table.
     """
     spark = edges.sparkSession
-    now = _written(spark, edges.filter(F.col(src) != F.col(dst)).select(
-        F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).distinct())
+    path = scratch_path(spark, "components")
+    edges.filter(F.col(src) != F.col(dst)).select(
+        F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).distinct().write.parquet(path)
     state = None
     while True:
+        now = spark.read.parquet(path)
         new = now.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))"), F.expr("bit_xor(xxhash64(b, a, 1))")).first()
         if new == state or not new[0]:
             return now.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        state = new
-        now = _written(spark, _stars(now))
+        state, before, path = new, path, scratch_path(spark, "components")
+        _stars(now).write.parquet(path)
+        discard(spark, before)
 
 
 def connected_components(

@@ -43,9 +43,23 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+_scratch_paths: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one job's output."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _scratch_paths.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a table that this process wrote to its own :func:`scratch_path` and no longer reads."""
+    if path not in _scratch_paths:
+        raise ValueError("only scratch tables of this process can be discarded")
+    _scratch_paths.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def stable_path(spark: SparkSession, name: str) -> str:
