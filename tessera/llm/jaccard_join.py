@@ -134,8 +134,8 @@ def _settle_cells(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     new[1:] = cell[1:] != cell[:-1]
     first = node[np.flatnonzero(new)[np.cumsum(new) - 1]]
     keep = new | (node != first)
-    linked = ~new[keep]
-    cell, node, first = cell[keep], node[keep], first[keep]
+    back = np.argsort(order[keep])  # rows of a document stay together, which compresses far better
+    linked, cell, node, first = (x[keep][back] for x in (~new, cell, node, first))
     return pa.RecordBatch.from_pydict({
         "cell": np.where(linked, mix(node.view(np.uint64), cell), cell).view(np.int64), "node": node,
         "other": pa.array(first, mask=~linked)})

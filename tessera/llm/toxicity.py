@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.words import PUNCTUATION, lower, mix, span_ids, split_words, text_slices
-from tessera.session import scratch_path
+from tessera.session import discard, scratch_path
 from tessera.sources.tables import read_table
 
 #: Labelled rows that the model is fitted on at most, chosen by a hash of their ids.
@@ -244,7 +244,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     or repeated ``doc_id``; of repeated labels the highest counts. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    path = scratch_path(spark, "toxicity")
+    path, labelled_texts = scratch_path(spark, "toxicity"), scratch_path(spark, "labelled-texts")
     known = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     if learn is not None:
         known = known.filter(learn)
@@ -253,13 +253,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     # The training rows have a fixed bound, so they can go to every task.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(known), "doc_id").select(
         "doc_id", "text", F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(_FOLDS)).alias("fold"), "label")
-    texts.write.parquet(f"{path}-texts")
-    texts = spark.read.parquet(f"{path}-texts")
+    texts.write.parquet(labelled_texts)
+    texts = spark.read.parquet(labelled_texts)
     lexicon = learn_lexicon(texts)
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
     assemble(toxicity_features(texts, lexicon)).select("doc_id", "features").join(
-        texts.select("doc_id", "fold", "label").distinct(), "doc_id").repartition(4).write.parquet(f"{path}-labelled")
-    labelled = spark.read.parquet(f"{path}-labelled")
+        texts.select("doc_id", "fold", "label").distinct(), "doc_id").repartition(4).write.parquet(path)
+    labelled = spark.read.parquet(path)
+    discard(spark, labelled_texts)
     rows = assemble(toxicity_features(docs.select("doc_id", "text"), lexicon)).select("doc_id", "features")
     kinds = [r.label for r in labelled.filter("fold > 0").select("label").distinct().collect()]
     if len(kinds) < 2:
