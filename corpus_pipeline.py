@@ -8,10 +8,10 @@ between stages, so a lost executor never costs more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.llm.decontaminate import without_benchmark
 from tessera.llm.jaccard_join import one_of_each_group
+from tessera.llm.selection import select_documents
 from tessera.llm.source_mix import CORPUS_WEIGHTS, corpus_levels, mixed_documents
 from tessera.llm.token_files import token_index
 from tessera.llm.toxicity import without_toxic
@@ -39,8 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents chosen to bring domains, languages and sources to their target weights, each at most once."""
-    chosen = mixed_documents(docs, corpus_levels(), CORPUS_WEIGHTS, share=MIX_SHARE).select(F.col("doc_id").alias("_chosen"))
-    return docs.join(chosen, docs["doc_id"] == chosen["_chosen"], "left_semi")
+    return select_documents(docs, mixed_documents(docs, corpus_levels(), CORPUS_WEIGHTS, share=MIX_SHARE), keep=True)
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.selection import select_documents
 from tessera.llm.words import PUNCTUATION, lower, split_words, text_slices
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
@@ -178,8 +179,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
 
     Rows with a null ``doc_id`` stay, as do texts without words.
     """
-    gone = contamination(docs, benchmark, size).filter("n_hit > 0").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    return select_documents(docs, contamination(docs, benchmark, size).filter("n_hit > 0"), keep=False)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.selection import select_documents
 from tessera.llm.words import WHITE, lower, mix, split_words, text_slices
 from tessera.operators.components import component_roots
 from tessera.session import scratch_path
@@ -294,9 +295,7 @@ def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     Columns are returned as they came. Of rows that repeat a ``doc_id`` all stay or all go; rows
     with a null ``doc_id`` or without words stay.
     """
-    gone = similar_documents(docs, n, percent).filter("doc_id != component_id").select(
-        F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    return select_documents(docs, similar_documents(docs, n, percent).filter("doc_id != component_id"), keep=False)
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:

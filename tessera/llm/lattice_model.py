@@ -25,18 +25,19 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import WHITE, lower, span_ids, split_words, text_slices
+from tessera.llm.words import WHITE, Spans, lower, span_ids, split_words, text_slices
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
 #: Words that every task looks up in place.
 _FREQUENT = 1 << 17
 #: Rounds of expectation-maximisation.
-ROUNDS = 3
+ROUNDS = 2
 #: Taken off the count of every training word, for words that are spelled from pieces.
 DISCOUNT = 0.75
 _CELLS = 400_000
 _FLOOR = -1e30
+_LOW = np.uint64((1 << 20) - 1)
 
 
 @dataclass(frozen=True)
@@ -80,16 +81,21 @@ def load_pieces(vocabulary: str) -> Pieces:
 def _lattice(pieces: Pieces, words: np.ndarray) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
     """For each end position, the pieces that end there: their length, the rows that have one, and which."""
     n, size = words.shape
-    flat = words.ravel()
+    spans = Spans(words.ravel())
+    maybe = np.zeros(1 << 20, dtype=bool)  # most strings are no pieces; a look at 20 bits rules them out
+    maybe[pieces.ids & _LOW] = True
     base = np.arange(n) * size
     out: list[list[tuple[int, np.ndarray, np.ndarray]]] = [[] for _ in range(size + 1)]
     for length in range(1, min(size, pieces.longest) + 1):
         starts = (base[:, None] + np.arange(size - length + 1)).ravel()
-        ids = span_ids(flat, starts, starts + length)
-        at = np.searchsorted(pieces.ids, ids)
-        at[at == len(pieces.ids)] = 0
-        hit = (pieces.ids[at] == ids).reshape(n, -1)
-        at = at.reshape(n, -1)
+        ids = spans.ids(starts, starts + length)
+        likely = np.flatnonzero(maybe[ids & _LOW])
+        found = np.searchsorted(pieces.ids, ids[likely])
+        found[found == len(pieces.ids)] = 0
+        real = pieces.ids[found] == ids[likely]
+        hit, at = np.zeros(len(ids), dtype=bool), np.zeros(len(ids), dtype=np.int64)
+        hit[likely[real]], at[likely[real]] = True, found[real]
+        hit, at = hit.reshape(n, -1), at.reshape(n, -1)
         for begin in range(size - length + 1):
             if len(rows := np.flatnonzero(hit[:, begin])):
                 out[begin + length].append((length, rows, at[rows, begin]))

@@ -205,6 +205,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
+    kinds = F.transform("base", lambda s: s["kind"])
     return rows.select(
-        "doc_id", *(F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]),
+        "doc_id", *((F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS[:4]),
         F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -23,6 +23,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.selection import select_documents
 from tessera.llm.words import PUNCTUATION, lower, mix, span_ids, split_words, text_slices
 from tessera.session import discard, scratch_path
 from tessera.sources.tables import read_table
@@ -279,8 +280,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that :func:`score_toxicity` predicts to be toxic; columns as they came. A null ``doc_id`` stays."""
-    gone = score_toxicity(docs, labels).filter("predicted = 1").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    return select_documents(docs, score_toxicity(docs, labels).filter("predicted = 1"), keep=False)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,9 +129,18 @@ def split_words(data: np.ndarray, borders: np.ndarray, separators: np.ndarray) -
     return Words(starts, ends, span_ids(data, starts, ends), np.searchsorted(starts, borders))
 
 
+class Spans:
+    """Gives 64-bit ids to byte ranges of an array, by content alone, from one pass over the array."""
+
+    def __init__(self, data: np.ndarray):
+        up, self._down = _Powers.get(len(data) + 1)
+        self._total = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_IDS[data] * up[:-1], out=self._total[1:])
+
+    def ids(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._total[ends] - self._total[starts]) * self._down[starts], (ends - starts).astype(np.uint64))
+
+
 def span_ids(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit ids of byte ranges, by content alone."""
-    up, down = _Powers.get(len(data) + 1)
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_IDS[data] * up[:-1], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts], (ends - starts).astype(np.uint64))
+    return Spans(data).ids(starts, ends)

@@ -1,7 +1,9 @@
+import hashlib
+import os
 import random
 import re
 
-from tessera.llm.personal_data import KINDS, find_personal_data, rule_reliability
+from tessera.llm.personal_data import KINDS, find_personal_data, personal_data, rule_reliability
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -55,3 +57,13 @@ def test_learns_which_rules_to_trust():
     chance, shares = rule_reliability(votes)
     assert chance["phone", (1, 1, -1)] > 0.9 and chance["phone", (-1, -1, 1)] < 0.1
     assert shares[0][1][0] > 0.9 and abs(shares[2][1][0] - 0.5) < 0.1
+
+
+def test_query_counts_and_digests(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data}/documents.parquet").collect()}
+    for r in personal_data(spark, data).collect():
+        want = plain(texts[r.doc_id])
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == x for k, _, _ in want) for x in KINDS[:4]]
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{s}:{e}" for k, s, e in want).encode()).hexdigest()
+        assert {f"{k}:{s}:{e}" for k, s, e in want} <= set(r.spans.split(",")) | {""}
