@@ -8,12 +8,13 @@
    members' tokens. A document's overlap with the union bounds its overlap with every member, so a
    group is opened, and its members compared exactly, only if the bound allows a link.
 
-Large clusters are compared in pairs of blocks of bounded size. Links come out as a few edges for
+Large clusters are cut by set size, and then compared in pairs of blocks of bounded size. Links come out as a few edges for
 each document, never as all pairs of a group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -186,12 +187,38 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(b[at] == a))
 
 
+def _rarest(similarity: Similarity, sets: list[np.ndarray]) -> Iterator[list[int]]:
+    """For each set, so many of its rarest tokens that any linked set has one of them among its own."""
+    if not sets:
+        return
+    _, token, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), dtype=np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    at = 0
+    for s in sets:
+        own = rank[token[at : at + len(s)]]
+        at += len(s)
+        yield np.sort(own)[: len(s) - -(-len(s) * similarity.percent // 100) + 1].tolist()
+
+
 def _links(similarity: Similarity, ids: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Edges that connect all documents connected by links, from one comparison matrix."""
-    groups: list[_Group] = []
-    for i, tokens in zip(ids, sets):
-        home: _Group | None = None
-        for group in list(groups):
+    """Edges that connect all documents connected by links, from one token-group matrix.
+
+    The matrix is kept by its rare tokens: each has the groups whose members count it among their rarest.
+    """
+    matrix: dict[int, set[int]] = {}
+    groups: dict[int, _Group] = {}
+    moved: dict[int, int] = {}
+
+    def current(g: int) -> int:
+        while g in moved:
+            g = moved[g]
+        return g
+
+    for k, (i, tokens, rare) in enumerate(zip(ids, sets, _rarest(similarity, sets))):
+        home: int | None = None
+        for g in sorted({current(g) for t in rare for g in matrix.get(t, ())}):
+            group = groups[g]
             bound = _overlap(tokens, group.union)
             if not similarity.links(bound, len(tokens) + max(group.least, bound)):
                 continue
@@ -201,15 +228,18 @@ def _links(similarity: Similarity, ids: list[int], sets: list[np.ndarray]) -> It
                         and similarity.links(_overlap(small, large), len(small) + len(large))):
                     yield i, j
                     if home is None:
-                        home = group
+                        home = g
                     else:
-                        home.add(group.ids, group.sets, group.union, group.least)
-                        groups = [g for g in groups if g is not group]
+                        groups[home].add(group.ids, group.sets, group.union, group.least)
+                        moved[g] = home
+                        del groups[g]
                     break
         if home is None:
-            home = _Group()
-            groups.append(home)
-        home.add([i], [tokens], tokens, len(tokens))
+            home = k
+            groups[home] = _Group()
+        groups[home].add([i], [tokens], tokens, len(tokens))
+        for t in rare:
+            matrix.setdefault(t, set()).add(home)
 
 
 def _compare(similarity: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -267,13 +297,19 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     ).join(clusters.withColumnRenamed("id", "node"), "node")
     members.write.parquet(where["members"])
     members = spark.read.parquet(where["members"])
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("tokens") / _BLOCK_TOKENS).alias("blocks"))
+    # A small cluster is one task. In a large one only sets of like size can link, so it is cut by size first.
+    width = math.log(1.001 * 100 / percent)
+    sizes = members.groupBy("component").agg(F.sum("tokens").alias("_all"))
+    size = F.floor(F.log("tokens") / width)
+    sized = members.join(sizes, "component").select("doc_id", "component", "tokens", F.explode(
+        F.when(F.col("_all") <= _BLOCK_TOKENS, F.array(F.lit(-1).cast("long"))).otherwise(F.array(size, size + 1))).alias("size"))
+    blocks = sized.groupBy("component", "size").agg(F.ceil(F.sum("tokens") / _BLOCK_TOKENS).alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    placed = members.join(blocks, "component").withColumn("own", own).select(
-        "doc_id", "component", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"), "own", "blocks",
+    placed = sized.join(blocks, ["component", "size"]).withColumn("own", own).select(
+        "doc_id", "component", "size", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"), "own", "blocks",
     ).filter("blocks = 1 or other != own").select(
-        "doc_id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    task = ["component", "low", "high"]
+        "doc_id", "component", "size", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("pair"))
+    task = ["component", "size", "pair"]
     docs.join(placed, "doc_id").select(*task, "doc_id", "text").repartition(*task).sortWithinPartitions(
         *task, "doc_id").mapInArrow(_compare(similarity), "src long, dst long").write.parquet(where["links"])
 
