@@ -153,13 +153,14 @@ def delay_by_day_part(f: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("late"), F.col("depdelaymins"))).alias("avg_delay"),
         count_where(F.col("pos").isNull() | (F.col("pos") == 0)).alias("w"),
     )
-    # At most five grouped rows reach this window.
-    with_total = grouped.withColumn("total", F.sum("w").over(Window.partitionBy())).filter(
-        F.col("day_part").isNotNull()
-    )
     parts = _labels(spark, "day_part", DAY_PART_LABELS)
+    # At most five grouped rows reach this window; parts without flights take the total from it too.
+    everything = Window.partitionBy()
     return (
-        parts.join(F.broadcast(with_total), "day_part", "left")
+        parts.join(grouped, "day_part", "full_outer")
+        .withColumn("total", F.sum("w").over(everything))
+        .filter(F.col("_ord").isNotNull())
+        .withColumn("n", F.coalesce("n", F.lit(0)))
         .orderBy("_ord")
         .select(
             "day_part",

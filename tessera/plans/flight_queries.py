@@ -178,7 +178,7 @@ g AS (SELECT day_part, count(*) AS n, count(*) FILTER (WHERE depdelaymins > 0) A
              avg(CASE WHEN depdelaymins > 0 THEN depdelaymins END) AS avg_delay FROM x GROUP BY day_part),
 t AS (SELECT count(*) AS total FROM flights)
 SELECT p.day_part,
-       CASE WHEN t.total = 0 THEN NULL ELSE 100.0 * g.n / t.total END AS flights_pct,
+       CASE WHEN t.total = 0 THEN NULL ELSE 100.0 * coalesce(g.n, 0) / t.total END AS flights_pct,
        CASE WHEN g.n IS NULL OR g.n = 0 THEN NULL ELSE 100.0 * g.n_late / g.n END AS delayed_pct,
        g.avg_delay
 FROM parts p CROSS JOIN t LEFT JOIN g ON p.day_part = g.day_part ORDER BY p.ord

@@ -29,10 +29,10 @@ INTEGER_FIELDS = ("flnum", "dist")
 REQUIRED_DECIMALS = ("crsdeptime", "crsarrtime")
 OPTIONAL_DECIMALS = ("deptime", "depdelaymins", "arrtime", "arrdelay", "crselapsedtime")
 
-# Optional sign and digits.
-_INTEGER = r"^[+-]?[0-9]+$"
+# Optional sign and digits. The end is \z, as $ would also match before a final line break.
+_INTEGER = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with an optional fraction, or a bare fraction.
-_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 ACCEPTED, REJECTED, HEADER_LINE, BLANK = "accepted", "rejected", "header", "blank"
 
