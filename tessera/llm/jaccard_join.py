@@ -1,9 +1,9 @@
 """Similarity join on word n-grams, with token unions of document groups as the filter.
 
-1. Candidates. A document's set is cut into cells by token hash. Two sets that are similar enough
-   differ in at most D tokens, so of D + 1 cells one is equal in both. Cells hold several tokens
-   from all over the text; sharing a passage is not enough to share a cell.
-2. Documents linked by shared cells form clusters. Only these are compared, each distinct set once.
+1. Candidates. Tokens are ordered by how many texts use them. Two sets that are similar enough share
+   one of their rarest tokens; texts that merely have a passage in common don't, as each has
+   tokens of its own.
+2. Documents linked by shared rare tokens form clusters. Only these are compared, each distinct set once.
 3. Within a cluster, similar documents are gathered in groups, and each group keeps the union of its
    members' tokens. A document's overlap with the union bounds its overlap with every member, so a
    group is opened, and its members compared exactly, only if the bound allows a link.
@@ -31,7 +31,8 @@ from tessera.sources.tables import read_table
 
 #: Tokens of a cluster in one block; a task compares two blocks at most.
 _BLOCK_TOKENS = 400_000
-_FLUSH_ROWS = 250_000
+#: Sets that a task remembers, so as to send the tokens of copies once.
+_SEEN_SETS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,15 +45,6 @@ class Similarity:
     def links(self, overlap: int, sizes: int) -> bool:
         return 100 * overlap >= self.percent * (sizes - overlap)
 
-    def size_class(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Classes of set sizes: linked sets are in the same class or in neighbouring ones.
-        Also the largest size of each class."""
-        tops = [0]
-        while tops[-1] < max(int(sizes.max(initial=1)), 1) * 100 // self.percent + 1:
-            tops.append((tops[-1] + 1) * 100 // self.percent)
-        tops = np.array([*tops, (tops[-1] + 1) * 100 // self.percent])
-        return np.searchsorted(tops, sizes), tops
-
 
 def _shingles(similarity: Similarity, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle ids of every document of a slice, sorted, and the documents' borders among them."""
@@ -101,67 +93,46 @@ def _sets(similarity: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return rows
 
 
-def _cells(similarity: Similarity, ids: np.ndarray, borders: np.ndarray, up: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cell ids of each set in its own size class (``up`` 0) or the next one (``up`` 1), with the set's row."""
-    sizes = np.diff(borders)
-    own, tops = similarity.size_class(sizes)
-    own = own + up
-    # Two sets of sizes a + b that link differ in (a + b) * (100 - percent) / (100 + percent) tokens at most.
-    most = 2 * tops[own] * (100 - similarity.percent) // (100 + similarity.percent)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    cell = ((ids >> np.uint64(32)) * (most[row] + 1).astype(np.uint64)) >> np.uint64(32)
-    head = np.ones(len(ids), dtype=bool)
-    head[1:] = (row[1:] != row[:-1]) | (cell[1:] != cell[:-1])
-    heads = np.flatnonzero(head)
-    sums = np.add.reduceat(mix(ids, ids), heads) if len(heads) else ids[:0]
-    rows, cells = row[heads], cell[heads]
-    place = (own[rows].astype(np.uint64) << np.uint64(40)) + cells
-    # If no more cells are filled than can differ, the equal one may be an empty one.
-    filled = np.bincount(rows, minlength=len(sizes))
-    ends = np.cumsum(filled)
-    for r in np.flatnonzero((sizes > 0) & (filled <= most)):
-        empty = np.setdiff1d(np.arange(most[r] + 1).astype(np.uint64), cells[ends[r] - filled[r] : ends[r]])
-        rows = np.append(rows, np.full(len(empty), r))
-        place = np.append(place, (np.uint64(own[r]) << np.uint64(40)) + empty)
-        sums = np.append(sums, np.zeros(len(empty), dtype=np.uint64))
-    return mix(sums, place), rows
-
-
-def _settle_cells(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Link sets that share a cell to the first of them; only that one goes on to meet other tasks'."""
-    cell, node = (np.concatenate(x) for x in zip(*held))
-    order = np.lexsort((node, cell))
-    cell, node = cell[order], node[order]
-    new = np.ones(len(cell), dtype=bool)
-    new[1:] = cell[1:] != cell[:-1]
-    first = node[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    keep = new | (node != first)
-    back = np.argsort(order[keep])  # rows of a document stay together, which compresses far better
-    linked, cell, node, first = (x[keep][back] for x in (~new, cell, node, first))
-    return pa.RecordBatch.from_pydict({
-        "cell": np.where(linked, mix(node.view(np.uint64), cell), cell).view(np.int64), "node": node,
-        "other": pa.array(first, mask=~linked)})
-
-
-def _cell_rows(similarity: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokens(similarity: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tokens of every set, which copies within a task share."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        seen: set[int] = set()
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 ids, borders = _shingles(similarity, texts.data, texts.borders)
-                nodes = _set_ids(ids, borders).view(np.int64)
-                for up in (0, 1):
-                    cells, of = _cells(similarity, ids, borders, up)
-                    held.append((cells, nodes[of]))
-                if sum(len(c) for c, _ in held) >= _FLUSH_ROWS:
-                    yield _settle_cells(held)
-                    held.clear()
-        if held:
-            yield _settle_cells(held)
+                nodes, sizes = _set_ids(ids, borders).view(np.int64), np.diff(borders)
+                new = np.zeros(len(nodes), dtype=bool)
+                new[np.unique(nodes, return_index=True)[1]] = True
+                new &= np.fromiter((n not in seen for n in nodes.tolist()), dtype=bool, count=len(nodes))
+                if len(seen) > _SEEN_SETS:
+                    seen.clear()
+                seen.update(nodes[new].tolist())
+                yield pa.RecordBatch.from_pydict({
+                    "token": ids[np.repeat(new, sizes)].view(np.int64), "node": np.repeat(nodes[new], sizes[new]),
+                    "n_shingles": np.repeat(sizes[new], sizes[new]).astype(np.int32)})
 
     return rows
 
 
+def _candidates(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges ``node, other`` that connect all sets with a token in common among the rarest of both.
+
+    Sets that link have ``percent`` % of the larger one in common, so they can't differ in all of the
+    rarest tokens, one more than the rest of a set. Tokens of a single set come first in the order and
+    meet nothing; a text with enough of them is no candidate, whatever passages it shares.
+    """
+    token, node = Window.partitionBy("token"), Window.partitionBy("node")
+    shared = docs.mapInArrow(_tokens(similarity), "token long, node long, n_shingles int").select(
+        "*", F.count(F.lit(1)).over(token).alias("uses"), F.min("node").over(token).alias("low"),
+        F.max("node").over(token).alias("high")).filter("low != high")
+    ranked = shared.select("token", "node", "n_shingles", F.dense_rank().over(node.orderBy("uses", "token")).alias("place"))
+    common = F.max("place").over(node)
+    needed = F.expr(f"(cast(n_shingles as long) * {similarity.percent} + 99) div 100")
+    rare = ranked.withColumn("common", common).filter(F.col("place") + needed <= F.col("common") + 1)
+    return rare.select("node", F.min("node").over(token).alias("other")).filter("node != other")
+
+
 @dataclass
 class _Group:
     """Linked documents: their token sets by id, the union of these, and the smallest size."""
@@ -287,9 +258,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     docs.mapInArrow(_sets(similarity), "doc_id long, n_shingles long, node long").write.parquet(where["sets"])
     sets = spark.read.parquet(where["sets"])
 
-    cells = docs.mapInArrow(_cell_rows(similarity), "cell long, node long, other long")
-    met = cells.withColumn("other", F.coalesce("other", F.min("node").over(Window.partitionBy("cell"))))
-    clusters = component_roots(met.filter(F.col("node") != F.col("other")), "node", "other")
+    clusters = component_roots(_candidates(docs, similarity), "node", "other")
     clusters = clusters.unionByName(clusters.select(F.col("component").alias("id"), "component").distinct())
 
     members = sets.filter("n_shingles > 0").groupBy("node").agg(
