@@ -29,6 +29,12 @@ def _path(levels: Sequence[str], depth: int) -> Column:
     return F.concat_ws("/", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in levels[:depth])) if depth else F.lit("")
 
 
+def _written(table: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, float], share: float, epochs: int) -> DataFrame:
     """Token budgets of the tree's leaves. ``leaves`` has the level columns and ``tokens``, what each holds.
 
@@ -37,13 +43,15 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
     """
     paths = [f"_path{d}" for d in range(len(levels) + 1)]
     out = leaves.withColumns({p: _path(levels, d) for d, p in enumerate(paths)})
-    total = F.sum("tokens").over(Window.partitionBy("_path0"))
-    out = out.withColumn("_budget0", total * F.lit(float(share)))
+    budgets = None
     table = F.create_map(*(F.lit(x) for pair in weights.items() for x in (pair[0], float(pair[1])))) if weights else None
     for depth in range(1, len(paths)):
         parent, own = paths[depth - 1], paths[depth]
-        nodes = out.groupBy(parent, own).agg(
-            (F.sum("tokens") * F.lit(float(epochs))).alias("_most"), F.first(f"_budget{depth - 1}").alias("_given"))
+        nodes = out.groupBy(parent, own).agg((F.sum("tokens") * F.lit(float(epochs))).alias("_most"), F.sum("tokens").alias("_held"))
+        if budgets is None:
+            nodes = nodes.withColumn("budget", F.sum("_held").over(Window.partitionBy(parent)) * F.lit(float(share)))
+        else:
+            nodes = nodes.join(budgets, parent)
         weight = F.coalesce(F.try_element_at(table, F.col(own)), F.lit(1.0)) if weights else F.lit(1.0)
         nodes = nodes.withColumn("_weight", weight).filter("_weight > 0")
         # Children fill up in the order of what they hold for their weight. The level that the rest could
@@ -51,11 +59,10 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
         fill = Window.partitionBy(parent).orderBy(F.col("_most") / F.col("_weight"), own)
         before = F.coalesce(F.sum("_most").over(fill.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         rest = F.sum("_weight").over(fill.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-        nodes = nodes.withColumn("_level", (F.col("_given") - before) / rest)
+        nodes = nodes.withColumn("_level", (F.col("budget") - before) / rest)
         level = F.max("_level").over(Window.partitionBy(parent))
-        nodes = nodes.withColumn(f"_budget{depth}", F.least("_most", level * F.col("_weight"))).select(own, f"_budget{depth}")
-        out = out.join(nodes, own)
-    return out.select(*leaves.columns, F.col(f"_budget{len(levels)}").alias("budget"))
+        budgets = nodes.select(own, F.least("_most", level * F.col("_weight")).alias("budget"))
+    return out.join(budgets, paths[-1]).select(*leaves.columns, "budget")
 
 
 def mixed_documents(
@@ -65,7 +72,7 @@ def mixed_documents(
 
     ``levels`` names the tree's columns from the root down. Tokens are words between white space, and one for
     the end of each text, so empty and null texts can be chosen too. The document in which a leaf's budget ends
-    is taken whole. Null level values form a node of their own, named "". Rows with a null ``doc_id`` are left
+    is taken whole. Null and empty level values form one node, named "". Rows with a null ``doc_id`` are left
     out; rows that repeat a ``doc_id`` are one document, known by its least values. An empty table gives an empty result.
     """
     spark, names = docs.sparkSession, list(levels)
@@ -75,16 +82,17 @@ def mixed_documents(
         F.col("doc_id").cast("long").alias("doc_id"), F.struct(words.cast("long").alias("n_tokens"), *(c.alias(n) for n, c in levels.items())).alias("_of")
     ).groupBy("doc_id").agg(F.min("_of").alias("_of")).select("doc_id", "_of.*").write.parquet(path)
     rows = spark.read.parquet(path).withColumn("_leaf", _path(names, len(names)))
-    leaves = rows.groupBy("_leaf", *names).agg(F.sum("n_tokens").alias("tokens"))
-    budgets = leaf_budgets(leaves, names, weights, share, epochs).select(
-        "_leaf", F.floor(F.col("budget") / F.col("tokens")).alias("_full"),
-        (F.col("budget") - F.floor(F.col("budget") / F.col("tokens")) * F.col("tokens")).alias("_rest"))
+    # Leaves, budgets and buckets are small and read several times, so each is written once.
+    leaves = _written(rows.groupBy("_leaf").agg(F.sum("n_tokens").alias("tokens"), *(F.min(n).alias(n) for n in names)), "mix-leaves")
+    full = F.floor(F.col("budget") / F.col("tokens"))
+    budgets = _written(leaf_budgets(leaves, names, weights, share, epochs).select(
+        "_leaf", full.alias("_full"), (F.col("budget") - full * F.col("tokens")).alias("_rest")), "mix-budgets")
     order = F.xxhash64(F.lit(seed), "_full", "doc_id")
     rows = rows.join(budgets, "_leaf").withColumn("_order", order).withColumn("_bucket", F.pmod("_order", F.lit(_BUCKETS)))
 
     filled = Window.partitionBy("_leaf").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = rows.groupBy("_leaf", "_bucket").agg(F.sum("n_tokens").alias("_tokens")).withColumn(
-        "_before", F.coalesce(F.sum("_tokens").over(filled), F.lit(0))).drop("_tokens")
+    buckets = _written(rows.groupBy("_leaf", "_bucket").agg(F.sum("n_tokens").alias("_tokens")).withColumn(
+        "_before", F.coalesce(F.sum("_tokens").over(filled), F.lit(0))).drop("_tokens"), "mix-buckets")
     placed = rows.join(buckets, ["_leaf", "_bucket"])
     bucket_end = buckets.join(budgets, "_leaf").filter("_before < _rest").groupBy("_leaf").agg(F.max("_bucket").alias("_last"))
     placed = placed.join(bucket_end, "_leaf", "left")

@@ -43,3 +43,6 @@ def test_odd_rows(documents, spark):
                                  "doc_id long, text string, lang string, source string")
     got = mixed_documents(docs, levels(), {}, share=1.0).collect()
     assert sorted((r.doc_id, r.n_tokens, r.copies) for r in got) == [(1, 1, 1), (2, 1, 1), (3, 3, 1)]
+    docs = spark.createDataFrame([(1, "a", None, "s"), (2, "b", "", "s"), (3, "c", "", None)], "doc_id long, text string, lang string, source string")
+    got = mixed_documents(docs, levels(), {}, share=1.0).collect()
+    assert sorted((r.doc_id, r.copies) for r in got) == [(1, 1), (2, 1), (3, 1)]
