@@ -29,7 +29,7 @@ from tessera.sources.tables import read_table
 
 #: Bits in the map of wanted terms; it is sent to every task as half a megabyte.
 _MAP_BITS = 1 << 22
-#: Rarest terms of a window whose posting lists are intersected.
+#: Rarest terms of a window whose posting lists are intersected: a first and a second one.
 _PROBES = 2
 
 
@@ -128,27 +128,31 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
     benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").mapInArrow(
         _windows(size), "item_id string, phrase string, terms array<long>"
     ).groupBy("phrase").agg(F.first("terms").alias("terms"), F.collect_set("item_id").alias("items")
-                            ).write.parquet(where["windows"])
+                            ).withColumn("window", F.monotonically_increasing_id()).write.parquet(where["windows"])
     windows = spark.read.parquet(where["windows"])
-    terms = windows.select("phrase", F.posexplode("terms").alias("offset", "term"))
+    length = F.size("terms")
+    terms = windows.select("window", "phrase", length.alias("length"), F.posexplode("terms").alias("offset", "term"))
     counts = docs.select("text").mapInArrow(_count_terms(_bit_map(terms)), "term long, n long").groupBy("term").agg(
         F.sum("n").alias("n"))
-    rarest = Window.partitionBy("phrase").orderBy(F.coalesce("n", F.lit(0)), "offset")
+    rarest = Window.partitionBy("window").orderBy(F.coalesce("n", F.lit(0)), "offset")
     terms.join(counts, "term", "left").withColumn("probe", F.row_number().over(rarest)).filter(
-        F.col("probe") <= _PROBES).select("phrase", "offset", "term", "probe").write.parquet(where["probes"])
+        F.col("probe") <= _PROBES).write.parquet(where["probes"])
     probes = spark.read.parquet(where["probes"])
 
     docs.mapInArrow(_post(_bit_map(probes), size),
                     "doc_id long, n_words long, term long, at long, before long, around string"
                     ).write.parquet(where["postings"])
     postings = spark.read.parquet(where["postings"])
-    length = F.size("terms")
-    met = postings.filter("term is not null").join(probes, "term").filter("at >= offset").groupBy(
-        "phrase", "doc_id", (F.col("at") - F.col("offset")).alias("start")
-    ).agg(F.countDistinct("probe").alias("n"), F.min(F.struct(F.col("before") - F.col("offset"), "around")).alias("near"))
-    there = F.array_join(F.slice(F.split("near.around", " "), F.col("near.col1") + 1, length), " ")
-    matches = met.join(windows, "phrase").filter(F.col("n") == F.least(length, F.lit(_PROBES))).select(
-        "doc_id", "start", length.cast("long").alias("length"), "items", (there == F.col("phrase")).alias("exact"))
+    # Texts are compared where the posting is, so only numbers are shuffled to intersect the lists.
+    there = F.array_join(F.slice(F.split("around", " "), F.col("before") - F.col("offset") + 1, F.col("length")), " ")
+    exact = F.when(F.contains("around", "phrase"), there == F.col("phrase")).otherwise(F.lit(False))
+    met = postings.filter("term is not null").join(probes, "term").filter("before >= offset").select(
+        "window", "doc_id", (F.col("at") - F.col("offset")).alias("start"), exact.alias("exact"),
+        (F.col("probe") == 1).alias("first"), ((F.col("probe") == 2) | (F.col("length") == 1)).alias("second"))
+    matches = met.groupBy("window", "doc_id", "start").agg(
+        F.bool_or("exact").alias("exact"), F.bool_or("first").alias("first"), F.bool_or("second").alias("second")
+    ).filter("first and second").join(windows.select("window", "items", length.cast("long").alias("length")), "window").select(
+        "doc_id", "start", "length", "items", "exact")
     return matches, postings.filter("term is null").select("doc_id", "n_words")
 
 
