@@ -18,6 +18,7 @@ import re
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,32 +41,50 @@ _LOOSE_SPACE = re.compile(r"\s |  | \s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
-class Encoder(dict):
+class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
     The vocabulary's tokens never reach over a space that stands between two visible characters, except
     that they may begin with it. Texts are cut there, and each distinct piece is encoded once.
     """
 
-    limit = 300_000
-
     def __init__(self, vocabulary: str, end_id: int | None = 0):
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._tokenizer.encode_special_tokens = True
         self._end = b"" if end_id is None else struct.pack("<I", end_id)
+        self._after_space = _Pieces(self._ids)
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(piece) < 40 and len(self) < self.limit:
-            self[piece] = ids
-        return ids
+    def _ids(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return self._end
         first, *rest = _LONE_SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
-        return b"".join([self[first], *[self[" " + piece] for piece in rest], self._end])
+        return b"".join([self._ids(first), *map(self._after_space.__getitem__, rest), self._end])
+
+
+class _Pieces(dict):
+    """Ids of pieces that follow a space; remembers up to ``limit`` short ones."""
+
+    limit = 1 << 20
+
+    def __init__(self, ids: Callable[[str], bytes]):
+        super().__init__()
+        self._ids = ids
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._ids(" " + piece)
+        if len(piece) < 40 and len(self) < self.limit:
+            self[piece] = ids
+        return ids
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str, end_id: int) -> Encoder:
+    """One encoder for each Python process, so that later tasks know the pieces of earlier ones."""
+    return Encoder(vocabulary, end_id)
 
 
 def train_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
@@ -123,7 +142,7 @@ class TokenFiles:
 
 def _write(vocabulary: str, end_id: int, dictionary: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = Encoder(vocabulary, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(vocabulary, end_id), TaskContext.get().partitionId(), 0
         docs: list[int] = []
         held: list[bytes] = []
 
