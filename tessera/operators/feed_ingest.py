@@ -10,6 +10,7 @@ The loaded state lives in one *line ledger* under a target folder::
 
     {target}/lines/run=<n>/status=<accepted|rejected|header|blank>/
     {target}/superseded/run=<n>/
+    {target}/committed/run=<n>/
 
 Each load (a batch job, or one micro-batch of a stream) is a numbered run
 that writes only its own ``run=<n>`` partitions, with dynamic partition
@@ -17,6 +18,10 @@ overwrite. Replaying run ``n`` after a failure therefore replaces what a
 broken attempt left behind instead of adding to it, and a run only looks
 at runs before it, so a replay sees exactly what the first attempt saw.
 
+A run's ``committed`` marker is written last. Readers and later runs see
+committed runs only, so a batch load that stopped half-way leaves nothing
+behind that counts, and loading the batch again gives each key once.
+
 A run keeps a line only if no earlier run holds the same key with an
 earlier or equal delivery time. When a run brings an earlier delivery of a
 key already loaded, the old row is listed in ``superseded`` and readers
@@ -31,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.sources import flight_text as ft
-from tessera.sources.fs import exists, list_partition_values
+from tessera.sources.fs import create_marker, exists, list_partition_values
 
 KEY = ["file_name", "line_no"]
 RECORD_COLUMNS = ["file_name", "line_no", "received_at", *ft.FIELD_NAMES]
@@ -81,6 +86,14 @@ def _lines_path(target: str) -> str:
     return f"{target.rstrip('/')}/lines"
 
 
+def _changes_path(target: str) -> str:
+    return f"{target.rstrip('/')}/daily_changes"
+
+
+def _committed_path(target: str) -> str:
+    return f"{target.rstrip('/')}/committed"
+
+
 def _superseded_path(target: str) -> str:
     return f"{target.rstrip('/')}/superseded"
 
@@ -114,10 +127,16 @@ def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> D
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def committed_runs(spark: SparkSession, target: str) -> list[int]:
+    """Numbers of the runs that were loaded completely."""
+    return [int(v) for v in list_partition_values(spark, _committed_path(target), "run")]
+
+
 def ledger(spark: SparkSession, target: str, before_run: int | None = None) -> DataFrame:
     """Current rows of the line ledger (superseded rows left out), optionally only runs ``< before_run``."""
-    lines = _read_partitioned(spark, _lines_path(target), _ledger_schema())
-    gone = _read_partitioned(spark, _superseded_path(target), _superseded_schema())
+    complete = F.col("run").isin(committed_runs(spark, target))
+    lines = _read_partitioned(spark, _lines_path(target), _ledger_schema()).filter(complete)
+    gone = _read_partitioned(spark, _superseded_path(target), _superseded_schema()).filter(complete)
     if before_run is not None:
         lines = lines.filter(F.col("run") < before_run)
         gone = gone.filter(F.col("run") < before_run)
@@ -138,9 +157,9 @@ def quarantine(spark: SparkSession, target: str) -> DataFrame:
 
 
 def next_run(spark: SparkSession, target: str) -> int:
-    """One past the highest run number written to the ledger (0 for an empty one)."""
-    runs = [int(v) for v in list_partition_values(spark, _lines_path(target), "run")]
-    return max(runs) + 1 if runs else 0
+    """One past the highest run number in the ledger, unfinished runs included (0 for an empty one)."""
+    paths = (_lines_path(target), _superseded_path(target), _changes_path(target), _committed_path(target))
+    return 1 + max((int(v) for path in paths for v in list_partition_values(spark, path, "run")), default=-1)
 
 
 def _write_run(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -195,7 +214,9 @@ def load_run(spark: SparkSession, target: str, feed: DataFrame, run: int) -> Dat
             F.col("old_dofM").alias("dofM"),
             F.col("old_depdelaymins").alias("depdelaymins"),
         )
-        return _changes(spark, target, run, added, removed)
+        changes = _changes(spark, target, run, added, removed)
+        create_marker(spark, f"{_committed_path(target)}/run={run}/done")
+        return changes
     finally:
         joined.unpersist()
 
@@ -211,7 +232,7 @@ def _changes(spark: SparkSession, target: str, run: int, added: DataFrame, remov
         )
         .withColumn("run", F.lit(run).cast("long"))
     )
-    path = f"{target.rstrip('/')}/daily_changes"
+    path = _changes_path(target)
     _write_run(delta, path, ["run"])
     return _read_partitioned(spark, path, _daily_schema()).filter(F.col("run") == run)
 
@@ -231,7 +252,8 @@ def daily_delay_rate(spark: SparkSession, target: str) -> DataFrame:
     Folds the per-run changes (a few rows per run and day), so it never
     rescans the record table.
     """
-    changes = _read_partitioned(spark, f"{target.rstrip('/')}/daily_changes", _daily_schema())
+    changes = _read_partitioned(spark, _changes_path(target), _daily_schema()).filter(
+        F.col("run").isin(committed_runs(spark, target)))
     totals = changes.groupBy("dofM").agg(
         F.sum("n_flights").cast("long").alias("n_flights"),
         F.sum("n_delayed").cast("long").alias("n_delayed"),

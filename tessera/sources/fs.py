@@ -1,4 +1,4 @@
-"""Small file-system queries through the session's Hadoop file system (any URI scheme)."""
+"""Small file-system calls through the session's Hadoop file system (any URI scheme)."""
 
 from __future__ import annotations
 
@@ -34,3 +34,9 @@ def list_partition_values(spark: SparkSession, path: str, column: str) -> list[s
         if status.isDirectory() and name.startswith(prefix):
             values.append(name[len(prefix):])
     return values
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it; an existing file is replaced."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()

@@ -107,6 +107,30 @@ def test_merge_laws(spark, odd_feed):
     assert daily == {"3": (8, 7)}
 
 
+@pytest.mark.parametrize("writes_done", [0, 1, 2])
+def test_stopped_merge_can_be_repeated(spark, odd_feed, monkeypatch, writes_done):
+    target = tempfile.mkdtemp(prefix="stopped-", dir=spark.conf.get("spark.checkpoint.dir"))
+    early = F.col("received_at") < F.lit(_t(4))
+    fi.merge(spark, target, odd_feed.filter(~early))
+    before = fi.records(spark, target).collect()
+    write, calls = fi._write_run, []
+
+    def stops(df, path, partition_by):
+        if len(calls) == writes_done:
+            raise RuntimeError("stopped")
+        calls.append(path)
+        write(df, path, partition_by)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(fi, "_write_run", stops)
+        with pytest.raises(RuntimeError, match="stopped"):
+            fi.merge(spark, target, odd_feed.filter(early))
+    assert sorted(map(str, fi.records(spark, target).collect())) == sorted(map(str, before))
+    fi.merge(spark, target, odd_feed.filter(early))
+    assert sorted(map(str, fi.records(spark, target).collect())) == sorted(map(str, fi.ingest(odd_feed).collect()))
+    assert {r.dofM: r.n_flights for r in fi.daily_delay_rate(spark, target).collect()} == {"3": 8}
+
+
 def _land(df, folder: str, pieces: list) -> None:
     for cond in pieces:
         df.filter(cond).write.mode("append").parquet(folder)
