@@ -183,8 +183,10 @@ def coefficients_long(model: DataFrame, by: list[str] | tuple[str, ...] = ()) ->
     )
 
 
-def attach_model(df: DataFrame, model: DataFrame, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Add the group's ``coef`` and ``intercept`` to every row (left join on ``by``).
+def attach_model(
+    df: DataFrame, model: DataFrame, by: list[str] | tuple[str, ...] = (), more: tuple[str, ...] = ()
+) -> DataFrame:
+    """Add the group's ``coef``, ``intercept`` and ``more`` numbers to every row (left join on ``by``).
 
     A single global model (D numbers) is inlined as a literal. Per-group
     models are broadcast only when their measured row count allows; a large
@@ -192,13 +194,11 @@ def attach_model(df: DataFrame, model: DataFrame, by: list[str] | tuple[str, ...
     """
     by = list(by)
     if not by:
-        row = model.select("coef", "intercept").first()
-        if row is None:
-            return df.withColumn("coef", F.lit(None).cast("array<double>")).withColumn(
-                "intercept", F.lit(None).cast("double")
-            )
-        return df.withColumn("coef", literal_vector(row.coef)).withColumn("intercept", F.lit(float(row.intercept)))
-    side, _ = sized_side(model.select(*by, "coef", "intercept"))
+        row = model.select("coef", "intercept", *more).first()
+        coef = F.lit(None).cast("array<double>") if row is None else literal_vector(row.coef)
+        numbers = {c: F.lit(None if row is None else row[c]).cast("double") for c in ("intercept", *more)}
+        return df.withColumns({"coef": coef} | numbers)
+    side, _ = sized_side(model.select(*by, "coef", "intercept", *more))
     return df.join(side, on=by, how="left")
 
 
@@ -218,9 +218,9 @@ def predict(
                 "prediction", dot_with_vector(features, row.coef) + F.lit(float(row.intercept))
             )
     scored = attach_model(df, model, by)
-    # The model table holds one row per group, so its width costs nothing to read.
-    width = model.select(F.max(F.size("coef"))).first()[0] if by else None
-    product = pair_dot(features, "coef") if width is not None and width >= WIDE else dot(features, "coef")
+    # Features are as wide as the coefficients; reading one row of them does not fit the model again.
+    wide = df.filter(F.col(features).isNotNull()).select(F.size(features).alias("n")).first() if by else None
+    product = pair_dot(features, "coef") if wide is not None and wide.n >= WIDE else dot(features, "coef")
     return scored.withColumn("prediction", product + F.col("intercept")).drop("coef", "intercept")
 
 
@@ -242,10 +242,8 @@ def objective(
 ) -> DataFrame:
     """``0.5 sum (a.x - b)^2`` plus ``alpha |x|_1`` (lasso) or ``0.5 alpha |x|^2`` (ridge)."""
     by = list(by)
-    scored = attach_model(usable_rows(df, features, label), model, by)
-    resid = dot(features, "coef") - F.col(label)
-    loss = scored.groupBy(*by).agg(
-        (0.5 * F.sum(resid * resid)).alias("loss"), F.first("coef").alias("coef")
-    )
     penalty = l1_norm("coef") * alpha if kind == "lasso" else sq_norm("coef") * (0.5 * alpha)
-    return loss.select(*by, (F.col("loss") + penalty).alias("objective"))
+    scored = attach_model(usable_rows(df, features, label), model.withColumn("penalty", penalty), by, ("penalty",))
+    resid = dot(features, "coef") - F.col(label)
+    # A number per row, not the coefficients, goes into the aggregate, which then needs no sort.
+    return scored.groupBy(*by).agg((0.5 * F.sum(resid * resid) + F.max("penalty")).alias("objective"))
