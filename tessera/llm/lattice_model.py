@@ -32,7 +32,7 @@ from tessera.sources.tables import read_table
 #: Words that every task looks up in place.
 _FREQUENT = 1 << 17
 #: Rounds of expectation-maximisation.
-ROUNDS = 2
+ROUNDS = 3
 #: Taken off the count of every training word, for words that are spelled from pieces.
 DISCOUNT = 0.75
 _CELLS = 400_000

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import lattice_model
-from tessera.llm.lattice_model import Pieces, _expected, _forward, _lattice, document_likelihood, text_likelihood
+from tessera.llm.lattice_model import DISCOUNT, Pieces, _expected, _forward, _lattice, document_likelihood, load_pieces, text_likelihood
 from tessera.llm.words import span_ids
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -57,6 +57,18 @@ def test_counts_and_plain_model(documents, monkeypatch, frequent):
         assert -1e5 < got[i].score < 0
 
 
+def test_pieces_are_estimated_three_times(documents):
+    pieces = load_pieces(VOCABULARY)
+    pieces, _ = pieces.with_counts(np.exp(pieces.log_p) * 1e6, 1e5)
+    known, new = (_lattice(pieces, np.array([list(w) for w in words], np.uint8)) for words in ([b" then", b" hent"], [b" tent"]))
+    for _ in range(3):
+        pieces, log_end = pieces.with_counts(_expected(pieces, known, 2, np.array([2.0, 1])), 1)
+    spelled = DISCOUNT * 3 / 4  # three distinct tokens of four, the text's end included
+    want = math.log10(spelled) + _forward(pieces, new, 1)[-1, 0] / math.log(10) + math.log10((1 - DISCOUNT) / 4 + spelled * math.exp(log_end))
+    got = text_likelihood(documents([(1, "then hent then"), (2, "tent")]), F.col("doc_id") == 1, VOCABULARY)
+    assert got.filter("doc_id = 2").first().score == pytest.approx(want, rel=1e-9)
+
+
 def test_repeated_rows_and_no_training(documents):
     assert text_likelihood(documents([]), F.lit(True), VOCABULARY).count() == 0
     rows = text_likelihood(documents([(1, "a b"), (1, "a b"), (2, "a b"), (None, "c")]), F.lit(False), VOCABULARY).collect()
