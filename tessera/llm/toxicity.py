@@ -28,7 +28,7 @@ from tessera.llm.words import PUNCTUATION, lower, mix, span_ids, split_words, te
 from tessera.session import discard, scratch_path
 from tessera.sources.tables import read_table
 
-#: Labelled rows that the model is fitted on at most, chosen by a hash of their ids.
+#: Labelled rows that trees and calibration are fitted on at most, chosen by a hash of their ids.
 TRAINING_ROWS = 50_000
 #: Calibrated chance of a toxic text from which it counts as one.
 THRESHOLD = 0.3
@@ -238,25 +238,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     """Calibrated toxicity of every whole text: ``doc_id, score`` (0 to 1), ``predicted`` (1 from ``THRESHOLD`` on).
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null: unlabelled). ``learn`` tells by ``doc_id`` which labels may
-    be used, all by default. Trees learn from four fifths of at most ``TRAINING_ROWS`` labelled rows, the calibration
-    from the rest. With labels of one kind only, every score is their value; without labels it is 0.
+    be used, all by default. The lexicon is learned from all of them. Trees learn from four fifths of at most
+    ``TRAINING_ROWS`` labelled rows, the calibration from the rest. With labels of one kind only, every score is their value; without labels it is 0.
 
     Null and empty texts are scored like any text, from features of zero. Every row gets a score, also one with a null
     or repeated ``doc_id``; of repeated labels the highest counts. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    path, labelled_texts = scratch_path(spark, "toxicity"), scratch_path(spark, "labelled-texts")
+    path, labelled_texts, usable = (scratch_path(spark, k) for k in ("toxicity", "labelled-texts", "labels"))
     known = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     if learn is not None:
         known = known.filter(learn)
-    known = known.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label")).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    known.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label")).write.parquet(usable)
+    known = spark.read.parquet(usable)
+
+    def with_texts(labels: DataFrame) -> DataFrame:
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(labels, "doc_id").select(
+            "doc_id", "text", F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(_FOLDS)).alias("fold"), "label")
+
     # The training rows have a fixed bound, so they can go to every task.
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(known), "doc_id").select(
-        "doc_id", "text", F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(_FOLDS)).alias("fold"), "label")
-    texts.write.parquet(labelled_texts)
+    with_texts(F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))).write.parquet(labelled_texts)
     texts = spark.read.parquet(labelled_texts)
-    lexicon = learn_lexicon(texts)
+    lexicon = learn_lexicon(texts if known.count() <= TRAINING_ROWS else with_texts(known))
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
     assemble(toxicity_features(texts, lexicon)).select("doc_id", "features").join(
         texts.select("doc_id", "fold", "label").distinct(), "doc_id").repartition(4).write.parquet(path)

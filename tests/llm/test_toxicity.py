@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import toxicity
 from tessera.llm.toxicity import FEATURES, Lexicon, document_toxicity, score_toxicity, toxicity_features, without_toxic
 
 
@@ -37,3 +38,15 @@ def test_few_labels(spark, documents):
     assert without_toxic(docs, labels.limit(0)).count() == 4
     assert score_toxicity(docs, labels, F.col("doc_id") == 7).count() == 4
     assert score_toxicity(documents([]), labels).count() == 0
+
+
+def test_lexicon_counts_labels_beyond_the_training_rows(spark, documents, monkeypatch):
+    learned = []
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 2)
+    monkeypatch.setattr(toxicity, "learn_lexicon", lambda rows, learn=toxicity.learn_lexicon: learned.append(learn(rows)) or learned[0])
+    # Made-up texts: "zorvak" stands for an insult that no fixed list has.
+    docs = documents([(i, "you zorvak" if i < 5 else "a calm walk") for i in range(40)])
+    labels = spark.createDataFrame([(i, int(i < 5)) for i in range(40)], "doc_id long, toxic int")
+    assert score_toxicity(docs, labels).count() == 40
+    word = np.frombuffer(b"zorvak", np.uint8)
+    assert learned[0].features(word, np.array([0, len(word)]), np.array([5]))["learned_most"][0] > 0
