@@ -134,10 +134,10 @@ def text_checks(docs: DataFrame, *keep: str) -> DataFrame:
     docs.select("doc_id", *keep, *(c.alias(name) for name, c in _text_failures(text).items()),
                 F.unhex(F.sha2(text, 256)).alias("_digest")).write.parquet(path)
     checks = docs.sparkSession.read.parquet(path)
-    first = checks.groupBy("_digest").agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_uses"))
-    repeated = first.filter("_uses > 1").select("_digest", "_first")
-    return checks.join(repeated, "_digest", "left").withColumn(
-        "repeated", F.coalesce(F.col("doc_id") > F.col("_first"), F.lit(False))).drop("_digest", "_first")
+    # Joined by id and digest, so that rows of one text that many repeat stay spread.
+    first = checks.groupBy("_digest").agg(F.min("doc_id").alias("doc_id")).withColumn("_first", F.lit(True))
+    return checks.join(first, ["doc_id", "_digest"], "left").withColumn(
+        "repeated", F.col("doc_id").isNotNull() & F.col("_first").isNull()).drop("_digest", "_first")
 
 
 def quality_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
