@@ -9,8 +9,8 @@
    Only pairs that may reach the threshold are confirmed, on their full sets.
 
 Pairs of a band are never listed in full. Each set is first compared with one member of its bands. Bands whose
-members are then all connected have nothing more to tell. Where many sets still are apart, as when a common passage
-fills the registers of a band, agreement in a second band is asked for as well.
+members are then all connected have nothing more to tell. In the others, sets outside the largest component are compared
+with the rest by their sketches, within tasks of bounded memory.
 """
 
 from __future__ import annotations
@@ -30,14 +30,16 @@ from tessera.sources.tables import read_table
 
 REGISTERS, BAND = 252, 6
 _BITS, _MANTISSA = 52, 10
+#: An odd number that mixes the bits of a register, of which the upper eight make its short form.
+_SPREAD = 40503
 #: How far an estimate may be below the threshold: six standard deviations of it.
 _MARGIN = 0.2
 #: Sets with fewer shingles are always confirmed: their estimates vary more.
 _SMALL = 64
 #: Rounds in which each set is compared with one other.
 _SINGLE_ROUNDS = 2
-#: Unconnected sets in a band beyond which a second band has to agree.
-_CROWDED = 50
+#: Sets of a band that a task holds, and sets that stream past them.
+_HELD, _PASSING = 2_000, 20_000
 #: Tasks among which the partners of one set are dealt, at most.
 _SLOTS = 1024
 
@@ -106,7 +108,8 @@ def _sets(n: int) -> _Stream:
                 ids, borders = shingle_sets(texts, n)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(texts.first_row, len(texts)), "n_shingles": np.diff(borders),
-                    "node": _binary(set_digests(ids, borders)), "sketch": _binary(sketches(ids, borders))})
+                    "node": _binary(set_digests(ids, borders)), "sketch": _binary(registers := sketches(ids, borders)),
+                    "short": _binary((registers * np.uint16(_SPREAD) >> np.uint16(8)).astype(np.uint8))})
 
     return rows
 
@@ -192,16 +195,69 @@ def _one_partner(members: DataFrame, turn: int) -> DataFrame:
         "node").agg(F.min("other").alias("other")).select(F.col("other.node").alias("node"), F.col("node").alias("other"))
 
 
-def _all_partners(members: DataFrame) -> DataFrame:
-    """Pairs of different components that agree in a band, or in two if the band is crowded."""
-    crowd = members.groupBy("band").agg(F.approx_count_distinct("component").alias("n")).filter(F.col("n") > _CROWDED)
-    crowded = members.join(crowd.select("band"), "band", "left_semi")
-    second = members.select(F.col("band").alias("band2"), "node")
-    narrowed = crowded.join(second, "node").filter("band != band2").select(
-        F.xxhash64(F.least("band", "band2"), F.greatest("band", "band2")).alias("band"), "node", "component").distinct()
-    rest = members.join(crowd.select("band"), "band", "left_anti").select("band", "node", "component").unionByName(narrowed)
-    other = rest.select("band", F.col("node").alias("other"), F.col("component").alias("component2"))
-    return rest.join(other, "band").filter("component < component2").select("node", "other").distinct()
+def _unlike_components(percent: int) -> _Stream:
+    """Pairs of different components in a band whose estimate allows a link.
+
+    A group's ``held`` rows come first and stay in memory; the others stream past them.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held = None, []
+        for batch in batches:
+            keys = np.column_stack([batch[c].to_numpy() for c in ("band", "chunk", "slot")])
+            own = batch["held"].to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1) | (own[1:] != own[:-1])) + 1
+            found: list[tuple[bytes, bytes]] = []
+            for start, stop in zip([0, *cuts], [*cuts, len(own)]):
+                part = batch.slice(start, stop - start)
+                if own[start]:
+                    held = [*held, part] if now == tuple(keys[start]) else [part]
+                    now = tuple(keys[start])
+                    continue
+                for other in held:
+                    found += _close_pairs(percent, other, part)
+            if found:
+                nodes, others = zip(*set(found))
+                yield pa.RecordBatch.from_pydict({"node": pa.array(nodes, pa.binary()), "other": pa.array(others, pa.binary())})
+
+    return rows
+
+
+def _close_pairs(percent: int, held: pa.RecordBatch, passing: pa.RecordBatch) -> Iterator[tuple[bytes, bytes]]:
+    """Pairs of a held and a passing set that may link; of two held ones only in one order."""
+    short, other = (_matrix(b["short"], np.uint8, REGISTERS) for b in (held, passing))
+    sizes, components = passing["n_shingles"].to_numpy(), np.array(passing["component"].to_pylist(), dtype=object)
+    nodes, once = np.array(passing["node"].to_pylist(), dtype=object), passing["both"].to_numpy(zero_copy_only=False)
+    chance = 1 / 256
+    least = REGISTERS * (chance + (percent / 100 - _MARGIN) * (1 - chance))
+    for k, (node, component, size) in enumerate(zip(*(held[c].to_pylist() for c in ("node", "component", "n_shingles")))):
+        fits = np.flatnonzero((100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)))
+        agree = np.count_nonzero(other[fits] == short[k], axis=1)
+        fits = fits[(agree >= least) | (np.minimum(sizes[fits], size) < _SMALL)]
+        fits = fits[(components[fits] != component) & (~once[fits] | (nodes[fits] > node))]
+        yield from ((node, n) for n in nodes[fits])
+
+
+def _all_partners(members: DataFrame, values: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that agree in a band and may link.
+
+    Sets outside a band's largest component are held, a bounded number in a task, and all of the band's sets stream
+    past them. Sketches are compared there, eight bits of each register; only pairs that may link are written.
+    """
+    counts = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    bands = counts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).select(
+        "band", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / _HELD).alias("chunks"),
+        F.ceil(F.col("n") / _PASSING).alias("slots"))
+    placed = members.join(bands, "band").withColumn("both", F.col("component") != F.col("main"))
+    dealt = F.xxhash64("node")
+    passing = placed.withColumn("slot", F.pmod(dealt, "slots")).withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).withColumn("held", F.lit(False))
+    held = placed.filter("both").withColumn("chunk", F.pmod(dealt, "chunks")).withColumn(
+        "slot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1))).withColumn("held", F.lit(True))
+    columns = ["band", "chunk", "slot", "held", "both", "node", "component"]
+    return held.select(columns).unionByName(passing.select(columns)).join(values.select("node", "n_shingles", "short"), "node").repartition(
+        "band", "chunk", "slot").sortWithinPartitions("band", "chunk", "slot", F.desc("held")).mapInArrow(
+        _unlike_components(percent), "node binary, other binary").distinct()
 
 
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -222,15 +278,15 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    sets = stored("sets", docs.mapInArrow(_sets(n), "doc_id long, n_shingles long, node binary, sketch binary"))
+    sets = stored("sets", docs.mapInArrow(_sets(n), "doc_id long, n_shingles long, node binary, sketch binary, short binary"))
     nodes = stored("distinct-sets", sets.filter("n_shingles > 0").groupBy("node").agg(
-        F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("s")).select("node", "s.*"))
+        F.min(F.struct("doc_id", "n_shingles", "sketch", "short")).alias("s")).select("node", "s.*"))
     bands = nodes.select("node", "sketch").mapInArrow(_bands, "band long, node binary")
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
     members = stored("bands", bands.join(shared, "band"))
     wanted = members.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
     texts = stored("candidate-texts", docs.join(wanted, "doc_id").select("node", "text"))
-    values = nodes.select("node", "n_shingles", "sketch")
+    values = nodes.select("node", "n_shingles", "sketch", "short")
 
     links_path = scratch_path(spark, "links")
     schema = "node binary, other binary"
@@ -239,8 +295,10 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         members = stored("open-bands", _components(members.select("band", "node"), spark.read.schema(schema).parquet(links_path)))
         if members.isEmpty():
             break
-        pairs = _one_partner(members, turn) if turn < _SINGLE_ROUNDS else _all_partners(members)
-        likely = _compare(pairs, values, _likely(percent))
+        if turn < _SINGLE_ROUNDS:
+            likely = _compare(_one_partner(members, turn), values.drop("short"), _likely(percent))
+        else:
+            likely = _all_partners(members, values, percent)
         _compare(likely, texts, _linked(n, percent)).write.mode("append").parquet(links_path)
 
     roots = component_roots(spark.read.schema(schema).parquet(links_path), "node", "other").withColumnRenamed("id", "node")

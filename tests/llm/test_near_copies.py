@@ -7,9 +7,10 @@ from tessera.llm import near_copies as nc
 from tests.llm.test_jaccard_join import brute, made_up_texts
 
 
-@pytest.mark.parametrize(("n", "percent", "crowded"), [(3, 85, 50), (5, 80, 50), (3, 85, 1)])
-def test_matches_brute_force(documents, monkeypatch, n, percent, crowded):
-    monkeypatch.setattr(nc, "_CROWDED", crowded)
+@pytest.mark.parametrize(("n", "percent", "held"), [(3, 85, 2000), (5, 80, 2000), (3, 85, 2)])
+def test_matches_brute_force(documents, monkeypatch, n, percent, held):
+    monkeypatch.setattr(nc, "_HELD", held)
+    monkeypatch.setattr(nc, "_PASSING", 2 * held)
     docs = made_up_texts(n + percent)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in nc.near_copies(documents(docs), n, percent).collect()}
     assert got == brute(docs, n, percent)
