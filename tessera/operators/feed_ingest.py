@@ -31,7 +31,7 @@ leave it out; nothing already written is rewritten.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -207,12 +207,13 @@ def load_run(spark: SparkSession, target: str, feed: DataFrame, run: int) -> Dat
             displaced.select(*KEY, "old_run", "run"), _superseded_path(target), ["run"]
         )
         added = winners.filter(F.col("status") == ft.ACCEPTED).select(
-            F.lit(1).alias("sign"), "dofM", "depdelaymins"
+            F.lit(1).alias("sign"), "dofM", "depdelaymins", F.to_date("received_at").alias("arrived_on")
         )
         removed = displaced.filter(F.col("old_status") == ft.ACCEPTED).select(
             F.lit(-1).alias("sign"),
             F.col("old_dofM").alias("dofM"),
             F.col("old_depdelaymins").alias("depdelaymins"),
+            F.to_date("old_received_at").alias("arrived_on"),
         )
         changes = _changes(spark, target, run, added, removed)
         create_marker(spark, f"{_committed_path(target)}/run={run}/done")
@@ -222,10 +223,10 @@ def load_run(spark: SparkSession, target: str, feed: DataFrame, run: int) -> Dat
 
 
 def _changes(spark: SparkSession, target: str, run: int, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """Per-day deltas of this run, written beside the ledger and read back."""
+    """Deltas of this run per flight day and day of arrival, written beside the ledger and read back."""
     delta = (
         added.unionByName(removed)
-        .groupBy("dofM")
+        .groupBy("dofM", "arrived_on")
         .agg(
             F.sum("sign").cast("long").alias("n_flights"),
             F.sum(F.when(F.col("depdelaymins") > 0, F.col("sign")).otherwise(0)).cast("long").alias("n_delayed"),
@@ -240,6 +241,7 @@ def _changes(spark: SparkSession, target: str, run: int, added: DataFrame, remov
 def _daily_schema() -> T.StructType:
     return T.StructType([
         T.StructField("dofM", T.StringType()),
+        T.StructField("arrived_on", T.DateType()),
         T.StructField("n_flights", T.LongType()),
         T.StructField("n_delayed", T.LongType()),
         T.StructField("run", T.LongType()),
@@ -264,6 +266,25 @@ def daily_delay_rate(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+def late_arrivals(spark: SparkSession, target: str, month: str) -> DataFrame:
+    """Per flight day and ``days_after`` it: records that arrived then (``n_records``) and later still (``n_later``).
+
+    ``month`` is the first day of the flights' month, such as ``2031-03-01``. A record that an earlier
+    delivery replaced counts on the day of that delivery only. Records whose ``dofM`` is no day of the month are
+    counted together, with null for the other numbers. Folds the per-run changes, like :func:`daily_delay_rate`.
+    """
+    changes = _read_partitioned(spark, _changes_path(target), _daily_schema()).filter(
+        F.col("run").isin(committed_runs(spark, target)))
+    first = F.lit(month).cast("date")
+    is_day = F.col("dofM").rlike("^([1-9]|[12][0-9]|3[01])$") & (F.col("dofM").try_cast("int") <= F.dayofmonth(F.last_day(first)))
+    days = F.when(is_day, F.datediff("arrived_on", first) - F.col("dofM").try_cast("int") + 1)
+    totals = changes.withColumn("days_after", days).groupBy("dofM", "days_after").agg(
+        F.sum("n_flights").cast("long").alias("n_records")).filter("n_records > 0")
+    later = Window.partitionBy("dofM").orderBy(F.desc("days_after")).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.withColumn(
+        "n_later", F.when(F.col("days_after").isNotNull(), F.coalesce(F.sum("n_records").over(later), F.lit(0))))
+
+
 def merge(spark: SparkSession, target: str, feed: DataFrame) -> int:
     """Upsert a batch of feed rows into the ledger at ``target`` as the next run; returns its number."""
     run = next_run(spark, target)

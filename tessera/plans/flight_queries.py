@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import flight_reports as fr
+from tessera.operators import connections, flight_reports as fr
 from tessera.sources.tables import read_table
 
 
@@ -402,3 +402,40 @@ def flight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = report.report_lines(_flights(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     report.write_report(lines, stable_path(spark, "flight_report"))
     return lines
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport, how many connections of 45 to 180 minutes there are and how many of them delays broke."""
+    return connections.missed_connections(_flights(spark, data_dir))
+
+
+def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, how much delay came from the late arrival of the aircraft's flight before."""
+    return connections.delay_propagation(_flights(spark, data_dir))
+
+
+# Distinct records with their times in minutes since the start of the month.
+_TIMES_SQL = """
+SELECT *, planned + crselapsedtime AS arrives FROM (
+  SELECT *, (CAST(dofM AS INTEGER) - 1) * 1440 + floor(crsdeptime / 100) * 60 + crsdeptime % 100 AS planned FROM (
+    SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM flights GROUP BY ALL))
+"""
+
+MISSED_CONNECTIONS_SQL = f"""
+WITH t AS ({_TIMES_SQL})
+SELECT a.dest AS airport, count(*) AS n_connections,
+       count(*) FILTER (WHERE d.planned + d.depdelaymins < a.arrives + a.arrdelay) AS n_missed,
+       100.0 * count(*) FILTER (WHERE d.planned + d.depdelaymins < a.arrives + a.arrdelay) / count(*) AS missed_pct
+FROM t a JOIN t d ON d.origin = a.dest AND d.planned BETWEEN a.arrives + 45 AND a.arrives + 180
+WHERE a.arrdelay IS NOT NULL AND a.crselapsedtime > 0 AND d.depdelaymins IS NOT NULL GROUP BY 1
+"""
+
+DELAY_PROPAGATION_SQL = f"""
+WITH t AS (SELECT * FROM ({_TIMES_SQL}) WHERE depdelaymins IS NOT NULL),
+b AS (SELECT *, lag(dest) OVER w AS came_to, lag(arrdelay) OVER w AS late, lag(arrives) OVER w AS due,
+      lag(crselapsedtime) OVER w AS took FROM t WINDOW w AS (PARTITION BY tailnum ORDER BY planned, row_id)),
+i AS (SELECT carrier, depdelaymins, CASE WHEN tailnum IS NOT NULL AND came_to = origin AND late IS NOT NULL AND took <> 0
+      THEN greatest(0, least(due + late - planned, depdelaymins)) ELSE 0 END AS inherited FROM b WHERE depdelaymins > 0)
+SELECT carrier, count(*) AS n_late, sum(depdelaymins) AS delay_mins, CAST(sum(inherited) AS DOUBLE) AS inherited_mins,
+       100.0 * sum(inherited) / sum(depdelaymins) AS inherited_pct FROM i GROUP BY carrier
+"""

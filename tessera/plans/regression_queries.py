@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import consensus, features, model_selection, regression
+from tessera.operators import consensus, constrained_fit as constrained, features, model_selection, penalty_choice, regression
 from tessera.operators.normal_equations import normal_equations as _normal_equations
 from tessera.session import shared_dir, stable_path
 from tessera.sources.csv import read_csv_inferred, write_csv
@@ -76,6 +76,21 @@ def constrained_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def linear_constrained_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares per group under the limits, totals and orderings stored for its coefficients."""
+    return constrained.linear_constrained_fit(_rows(spark, data_dir), read_table(spark, data_dir, "fit_constraints"), "grp")
+
+
+def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasso coefficients per group for 52 penalties."""
+    return penalty_choice.lasso_path(_rows(spark, data_dir), BY)
+
+
+def lasso_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error per group and penalty, by five folds of the row ids."""
+    return penalty_choice.lasso_cross_validation(_rows(spark, data_dir), BY, F.expr("pmod(row_id, 5)"))
+
+
 def lasso_row_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return consensus.lasso_row_consensus(_rows(spark, data_dir), steps=3, alpha=0.01, rho=1.0)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import components, edit_distance as ed
+from tessera.operators import components, edit_distance as ed, sequence_library as library
+from tessera.session import stable_path
 from tessera.sources.tables import read_table
 
 
@@ -47,6 +48,11 @@ def sequence_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ed.duplicate_groups(_sequences(spark, data_dir))
 
 
+def sequence_library(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Representatives at most 3 edits from every stored sequence, kept as the table ``sequence_library``."""
+    return library.sequence_library(_sequences(spark, data_dir), stable_path(spark, "sequence_library"), k=3)
+
+
 # Plain SQL checks (DuckDB counts bytes, so these hold for ASCII strings).
 EDIT_DISTANCE_SQL = "SELECT pair_id, CAST(levenshtein(source, target) AS INTEGER) AS distance FROM sequence_pairs"
 SEQUENCE_DISTANCE_BY_LENGTH_SQL = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import sparse_coding as sc
+from tessera.operators import dictionary_learning as dl, sparse_coding as sc
 from tessera.sources.tables import read_table
 
 
@@ -25,3 +25,8 @@ def sparse_code_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconstruct_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     signals, A = _inputs(spark, data_dir)
     return sc.reconstruct_signals(signals, A)
+
+
+def dictionary_learning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty atoms learned from the signals alone."""
+    return dl.learn_dictionary(read_table(spark, data_dir, "signals"), "b", atoms=30, penalty=0.1)

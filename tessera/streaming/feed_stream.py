@@ -85,6 +85,15 @@ def daily_delay_rate(spark: SparkSession, target: str) -> DataFrame:
     return fi.daily_delay_rate(spark, target)
 
 
+def late_arrivals(spark: SparkSession, target: str, month: str) -> DataFrame:
+    """How many records of each flight day arrived how many days after it, and how many later still.
+
+    Shows how long state for a flight day has to stay open: ``n_later`` records would be lost if it closed
+    ``days_after`` days after the flight.
+    """
+    return fi.late_arrivals(spark, target, month)
+
+
 # Once the whole feed has landed, the streamed record table equals the batch load.
 FLIGHT_FEED_STREAM_INGEST_SQL = FLIGHT_FEED_INGEST_SQL
 
@@ -95,3 +104,14 @@ SELECT dofM, CAST(count(*) AS BIGINT) AS n_flights,
        100.0 * count(*) FILTER (WHERE depdelaymins > 0) / count(*) AS delayed_pct
 FROM ({FLIGHT_FEED_INGEST_SQL}) r GROUP BY dofM
 """
+
+# Arrivals per flight day of March 2031 and number of days after it.
+FEED_STREAM_LATE_ARRIVALS_SQL = f"""
+SELECT dofM, days_after, CAST(count(*) AS BIGINT) AS n_records, CASE WHEN days_after IS NOT NULL THEN CAST(coalesce(
+       sum(count(*)) OVER (PARTITION BY dofM ORDER BY days_after DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+       AS BIGINT) END AS n_later
+FROM (SELECT dofM, CASE WHEN regexp_full_match(dofM, '[1-9]|[12][0-9]|3[01]')
+      THEN CAST(date_diff('day', DATE '2031-03-01', CAST(received_at AS DATE)) - CAST(dofM AS INTEGER) + 1 AS INTEGER) END AS days_after
+      FROM ({FLIGHT_FEED_INGEST_SQL}) r) a
+GROUP BY dofM, days_after
+"""

@@ -105,6 +105,10 @@ def test_merge_laws(spark, odd_feed):
     assert {r.line_no for r in fi.quarantine(spark, target).collect()} == {11, 12, 13, 14, 15, 16}
     daily = {r.dofM: (r.n_flights, r.n_delayed) for r in fi.daily_delay_rate(spark, target).collect()}
     assert daily == {"3": (8, 7)}
+    arrived = whole.groupBy(F.to_date("received_at").alias("day")).count().collect()
+    late = {r.days_after: (r.n_records, r.n_later) for r in fi.late_arrivals(spark, target, "2031-03-01").collect()}
+    days = {(r.day - dt.date(2031, 3, 3)).days: r["count"] for r in arrived}
+    assert late == {d: (n, sum(m for e, m in days.items() if e > d)) for d, n in days.items()}
 
 
 @pytest.mark.parametrize("writes_done", [0, 1, 2])

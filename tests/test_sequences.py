@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.bitparallel import levenshtein
 from tessera.operators import components, edit_distance as ed
+from tessera.operators.sequence_library import sequence_library
 from tessera.plans import sequence_queries as sq
 
 from .conftest import assert_rows_close, duck, duck_rows, scale_dir, spark_rows
@@ -134,3 +135,39 @@ def test_components_on_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1) if i != 19], "src long, dst long")
     got = {r.id: r.comp for r in components.connected_components(nodes, edges).collect()}
     assert got == {i: (0 if i < 20 else 20) for i in range(n)}
+
+
+def _library_brute(rows):
+    """Greedy choice in order, then the nearest representative of every text."""
+    clean = {i: s.strip().lower() for i, s in rows if s is not None and s.strip()}
+    ids = {}
+    for i, s in clean.items():
+        ids[s] = min(i, ids.get(s, i))
+    order = sorted(ids, key=lambda s: (-len(s), s))
+    chosen = []
+    for s in order:
+        if all(abs(len(s) - len(c)) > 3 or levenshtein(s, c) > 3 for c in chosen):
+            chosen.append(s)
+    out = {}
+    for i, s in clean.items():
+        near = [(levenshtein(s, c), k) for k, c in enumerate(chosen) if abs(len(s) - len(c)) <= 3]
+        distance, k = min(near)
+        out[i] = (ids[chosen[k]], distance, i == ids[chosen[k]])
+    return out, {(ids[c], c) for c in chosen}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "made up"])
+def test_library_matches_greedy_choice(spark, scale, tmp_path):
+    if scale == "made up":
+        # Invented short strings: long chains of near copies, so that decisions wait for each other.
+        rnd = random.Random(2)
+        rows = [(i, "".join(rnd.choice("ab") for _ in range(rnd.randint(0, 12)))) for i in range(150)] + [(200, None), (201, " AB\n")]
+        df = spark.createDataFrame(rows, "seq_id long, seq string")
+    else:
+        df = spark.read.parquet(f"{scale_dir(scale)}/sequences.parquet").select("seq_id", "seq")
+        rows = [tuple(r) for r in df.collect()]
+    target = str(tmp_path / "library")
+    got = {r.seq_id: tuple(r)[1:] for r in sequence_library(df, target).collect()}
+    want, chosen = _library_brute(rows)
+    assert got == want
+    assert {tuple(r) for r in spark.read.parquet(target).collect()} == chosen
