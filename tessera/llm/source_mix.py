@@ -39,21 +39,23 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
     """Token budgets of the tree's leaves. ``leaves`` has the level columns and ``tokens``, what each holds.
 
     ``weights`` maps paths such as ``"web/en"`` to weights among siblings; others weigh 1. A node of weight
-    0 gets nothing. The root's budget is ``share`` of all tokens. Adds ``budget``.
+    0 gets nothing, nor does anything below it, and what it holds is no room for its parent's budget. The root's
+    budget is ``share`` of all tokens. Adds ``budget``.
     """
     paths = [f"_path{d}" for d in range(len(levels) + 1)]
     out = leaves.withColumns({p: _path(levels, d) for d, p in enumerate(paths)})
     budgets = None
     table = F.create_map(*(F.lit(x) for pair in weights.items() for x in (pair[0], float(pair[1])))) if weights else None
+    weight = {p: F.coalesce(F.try_element_at(table, F.col(p)), F.lit(1.0)) if weights else F.lit(1.0) for p in paths}
+    out = out.withColumn("_usable", F.when(F.least(*(weight[p] for p in paths[1:]), F.lit(1.0)) > 0, F.col("tokens")).otherwise(0))
     for depth in range(1, len(paths)):
         parent, own = paths[depth - 1], paths[depth]
-        nodes = out.groupBy(parent, own).agg((F.sum("tokens") * F.lit(float(epochs))).alias("_most"), F.sum("tokens").alias("_held"))
+        nodes = out.groupBy(parent, own).agg((F.sum("_usable") * F.lit(float(epochs))).alias("_most"), F.sum("tokens").alias("_held"))
         if budgets is None:
             nodes = nodes.withColumn("budget", F.sum("_held").over(Window.partitionBy(parent)) * F.lit(float(share)))
         else:
             nodes = nodes.join(budgets, parent)
-        weight = F.coalesce(F.try_element_at(table, F.col(own)), F.lit(1.0)) if weights else F.lit(1.0)
-        nodes = nodes.withColumn("_weight", weight).filter("_weight > 0")
+        nodes = nodes.withColumn("_weight", weight[own]).filter("_weight > 0")
         # Children fill up in the order of what they hold for their weight. The level that the rest could
         # reach rises while children fill up and falls after that, so the greatest one holds for all.
         fill = Window.partitionBy(parent).orderBy(F.col("_most") / F.col("_weight"), own)

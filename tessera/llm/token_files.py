@@ -50,7 +50,6 @@ class Encoder:
 
     def __init__(self, vocabulary: str, end_id: int | None = 0):
         self._tokenizer = Tokenizer.from_file(vocabulary)
-        self._tokenizer.encode_special_tokens = True
         self._end = b"" if end_id is None else struct.pack("<I", end_id)
         self._after_space = _Pieces(self._ids)
 

@@ -17,6 +17,8 @@ def test_shortages_go_to_siblings_first(spark):
     # Books want 3/4 of 1600 = 1200 but hold 850; only what the whole domain lacks goes to the other domain.
     assert budgets(spark, {"books": 3.0}, 0.8) == pytest.approx({"a": 600, "b": 100, "c": 50, "d": 850})
     assert budgets(spark, {"books": 0.0}, 0.25, 2) == pytest.approx({"a": 200, "b": 200, "c": 100})
+    # English holds most of the web but weighs nothing: books take what German web can't.
+    assert budgets(spark, {"web/en": 0.0}, 0.4) == pytest.approx({"c": 50, "d": 750})
 
 
 def levels():

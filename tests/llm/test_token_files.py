@@ -13,9 +13,7 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    out = Tokenizer.from_file(VOCABULARY)
-    out.encode_special_tokens = True
-    return out
+    return Tokenizer.from_file(VOCABULARY)
 
 
 def odd_texts():
