@@ -1,9 +1,11 @@
 """Similarity join on word n-grams, with token unions of document groups as the filter.
 
-1. Candidates. Tokens are ordered by how many texts use them. Two sets that are similar enough share
-   one of their rarest tokens; texts that merely have a passage in common don't, as each has
-   tokens of its own.
-2. Documents linked by shared rare tokens form clusters. Only these are compared, each distinct set once.
+1. Candidates. From ``PARTS_FROM`` % on, the range of token ids is cut into more parts than two linked sets
+   can have differences, so they agree in a whole part: only one id for each part leaves a task. Texts that
+   merely share a passage agree in no part, as each has tokens of its own everywhere. Parts would be too small to
+   tell texts apart at lower percentages. There, tokens are ordered by how many texts use them, and sets that are
+   similar enough share one of their rarest.
+2. Candidates form clusters. Only documents of one cluster are compared, each distinct set once.
 3. Within a cluster, similar documents are gathered in groups, and each group keeps the union of its
    members' tokens. A document's overlap with the union bounds its overlap with every member, so a
    group is opened, and its members compared exactly, only if the bound allows a link.
@@ -26,13 +28,19 @@ from pyspark.sql import functions as F
 from tessera.llm.selection import select_documents
 from tessera.llm.words import WHITE, lower, mix, split_words, text_slices
 from tessera.operators.components import component_roots
-from tessera.session import scratch_path
+from tessera.session import discard, scratch_path
 from tessera.sources.tables import read_table
 
 #: Tokens of a cluster in one block; a task compares two blocks at most.
 _BLOCK_TOKENS = 400_000
 #: Sets that a task remembers, so as to send the tokens of copies once.
 _SEEN_SETS = 1_000_000
+#: Percentage from which candidates are found by equal parts of sets.
+PARTS_FROM = 88
+#: Parts of fewer tokens say little; they count only for sets that have many of them.
+_FEW_TOKENS = 3
+#: Parts beyond the necessary ones, as a share of the possible differences.
+_SPARE_PARTS = 0.08
 
 
 @dataclass(frozen=True)
@@ -46,6 +54,11 @@ class Similarity:
         return 100 * overlap >= self.percent * (sizes - overlap)
 
 
+def _size_class_width(percent: int) -> float:
+    """Width of classes of set sizes, in logarithms; sets that link are in one class or in neighbouring ones."""
+    return math.log(1.001 * 100 / percent)
+
+
 def _shingles(similarity: Similarity, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle ids of every document of a slice, sorted, and the documents' borders among them."""
     words = split_words(lower(data), borders, WHITE)
@@ -93,35 +106,97 @@ def _sets(similarity: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return rows
 
 
+def _new_sets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, sizes and tokens of the sets of every slice, without copies that the task remembers."""
+    seen: set[int] = set()
+    for batch in batches:
+        for texts in text_slices(batch.column(1)):
+            ids, borders = _shingles(similarity, texts.data, texts.borders)
+            nodes, sizes = _set_ids(ids, borders).view(np.int64), np.diff(borders)
+            new = np.zeros(len(nodes), dtype=bool)
+            new[np.unique(nodes, return_index=True)[1]] = True
+            new &= np.fromiter((n not in seen for n in nodes.tolist()), dtype=bool, count=len(nodes))
+            if len(seen) > _SEEN_SETS:
+                seen.clear()
+            seen.update(nodes[new].tolist())
+            yield nodes[new], sizes[new], ids[np.repeat(new, sizes)]
+
+
 def _tokens(similarity: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Tokens of every set, which copies within a task share."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for texts in text_slices(batch.column(1)):
-                ids, borders = _shingles(similarity, texts.data, texts.borders)
-                nodes, sizes = _set_ids(ids, borders).view(np.int64), np.diff(borders)
-                new = np.zeros(len(nodes), dtype=bool)
-                new[np.unique(nodes, return_index=True)[1]] = True
-                new &= np.fromiter((n not in seen for n in nodes.tolist()), dtype=bool, count=len(nodes))
-                if len(seen) > _SEEN_SETS:
-                    seen.clear()
-                seen.update(nodes[new].tolist())
-                yield pa.RecordBatch.from_pydict({
-                    "token": ids[np.repeat(new, sizes)].view(np.int64), "node": np.repeat(nodes[new], sizes[new]),
-                    "n_shingles": np.repeat(sizes[new], sizes[new]).astype(np.int32)})
+        for nodes, sizes, tokens in _new_sets(similarity, batches):
+            yield pa.RecordBatch.from_pydict({
+                "token": tokens.view(np.int64), "node": np.repeat(nodes, sizes), "n_shingles": np.repeat(sizes, sizes).astype(np.int32)})
+
+    return rows
+
+
+def _part_ids(similarity: Similarity, sizes: np.ndarray, tokens: np.ndarray, up: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the parts of every set, and the sets' places, for comparison within one class of sizes.
+
+    Sets that link have sizes of the same class or of neighbouring ones, so each set is cut once for its
+    own class (``up`` 0) and once for the next (``up`` 1). All sets of a class are cut alike. Two linked sets
+    agree in one part more than there are spare ones. If these are all small (or all empty), both sets have
+    more small (or empty) parts than spare ones, and only such sets list them.
+    """
+    width = _size_class_width(similarity.percent)
+    level = np.floor(np.log(np.maximum(sizes, 1)) / width).astype(np.int64) + up
+    largest = np.ceil(np.exp((level + 1) * width))
+    apart = np.floor(2 * largest * (100 - similarity.percent) / (100 + similarity.percent)).astype(np.int64)
+    spare = np.ceil(apart * _SPARE_PARTS).astype(np.int64)
+    parts = np.where((apart > 0) & (sizes > 0), apart + spare + 1, 0)  # without differences, only equal sets link
+    first = np.cumsum(parts) - parts
+    owner = np.repeat(np.arange(len(sizes)), parts)
+    used = np.repeat(parts > 0, sizes)
+    tokens, cuts = tokens[used], np.repeat(parts, sizes)[used].astype(np.uint64)
+    place = ((tokens >> np.uint64(32)) * cuts >> np.uint64(32)).astype(np.int64) + np.repeat(first, sizes)[used]
+    held = np.bincount(place, minlength=len(owner))  # tokens are sorted, so a part is a run of them
+    ends = np.cumsum(held)
+    sums = np.zeros(len(tokens) + 1, dtype=np.uint64)
+    np.cumsum(mix(tokens, tokens), out=sums[1:])
+    number = (np.arange(len(owner)) - first[owner]).astype(np.uint64)
+    ids = mix(mix(sums[ends] - sums[ends - held], number), level[owner].astype(np.uint64))
+    few = np.bincount(owner, weights=held < _FEW_TOKENS, minlength=len(sizes)) > spare
+    none = np.bincount(owner, weights=held == 0, minlength=len(sizes)) > spare
+    listed = (held >= _FEW_TOKENS) | (few[owner] & (held > 0)) | none[owner]
+    return ids[listed], owner[listed]
+
+
+def _parts(similarity: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows ``part, node``; sets with the same part are candidates.
+
+    Of the sets of a slice that share a part only the first is listed with it. The others are tied to the
+    first by a part of their own, so a part that very many sets share stays small.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, sizes, tokens in _new_sets(similarity, batches):
+            found = [_part_ids(similarity, sizes, tokens, up) for up in (0, 1)]
+            ids, node = (np.concatenate(x) for x in zip(*found))
+            node = nodes[node]
+            ids, first, which = np.unique(ids, return_index=True, return_inverse=True)
+            again = node != node[first][which]
+            ties = np.unique(np.stack([node[again], node[first][which][again]]), axis=1)
+            tie = mix(ties[0].view(np.uint64), ties[1].view(np.uint64))
+            yield pa.RecordBatch.from_pydict({
+                "part": np.concatenate([ids, tie, tie]).view(np.int64), "node": np.concatenate([node[first], *ties])})
 
     return rows
 
 
 def _candidates(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges ``node, other`` that connect all sets with a token in common among the rarest of both.
+    """Edges ``node, other`` that connect all sets that may link.
 
+    From ``PARTS_FROM`` % on these are sets with an equal part, else sets with a token in common among the rarest of both.
     Sets that link have ``percent`` % of the larger one in common, so they can't differ in all of the
     rarest tokens, one more than the rest of a set. Tokens of a single set come first in the order and
     meet nothing; a text with enough of them is no candidate, whatever passages it shares.
     """
+    if similarity.percent >= PARTS_FROM:
+        return docs.mapInArrow(_parts(similarity), "part long, node long").select(
+            "node", F.min("node").over(Window.partitionBy("part")).alias("other")).filter("node != other")
     token, node = Window.partitionBy("token"), Window.partitionBy("node")
     shared = docs.mapInArrow(_tokens(similarity), "token long, node long, n_shingles int").select(
         "*", F.count(F.lit(1)).over(token).alias("uses"), F.min("node").over(token).alias("low"),
@@ -267,7 +342,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     members.write.parquet(where["members"])
     members = spark.read.parquet(where["members"])
     # A small cluster is one task. In a large one only sets of like size can link, so it is cut by size first.
-    width = math.log(1.001 * 100 / percent)
+    width = _size_class_width(percent)
     sizes = members.groupBy("component").agg(F.sum("tokens").alias("_all"))
     size = F.floor(F.log("tokens") / width)
     sized = members.join(sizes, "component").select("doc_id", "component", "tokens", F.explode(
@@ -283,6 +358,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         *task, "doc_id").mapInArrow(_compare(similarity), "src long, dst long").write.parquet(where["links"])
 
     roots = component_roots(spark.read.parquet(where["links"]))
+    discard(spark, where["links"])
     first = members.select("node", "doc_id").join(
         roots.withColumnRenamed("id", "doc_id"), "doc_id", "left"
     ).select("node", F.coalesce("component", "doc_id").alias("root"))

@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 
 from tessera.llm import jaccard_join
-from tessera.llm.jaccard_join import one_of_each_group, similar_documents
+from tessera.llm.jaccard_join import _part_ids, one_of_each_group, similar_documents
 
 
 def shingles(text, n):
@@ -53,6 +54,23 @@ def test_matches_brute_force(documents, monkeypatch, n, percent, block):
     assert got == brute(docs, n, percent)
 
 
+@pytest.mark.parametrize("size", [11, 19, 40, 333])
+def test_linked_sets_share_a_part(size):
+    rng = np.random.default_rng(size)
+    similarity = jaccard_join.Similarity(3, 90)
+    for _ in range(300):
+        pool = rng.integers(0, 1 << 64, size * 2, dtype=np.uint64)
+        a, cut = pool[:size], rng.integers(0, size // 10 + 1)
+        more = rng.integers(0, size // 10 + 1)
+        b = np.append(a[cut:], pool[size : size + more])
+        if not similarity.links(size - cut, len(a) + len(b)) or not cut + more:
+            continue
+        sets = [np.sort(a), np.sort(b)]
+        found = [_part_ids(similarity, np.array([size, len(b)]), np.concatenate(sets), up) for up in (0, 1)]
+        ids, owner = (np.concatenate(x) for x in zip(*found))
+        assert set(ids[owner == 0].tolist()) & set(ids[owner == 1].tolist())
+
+
 def test_keeps_one_of_each_group(documents):
     assert similar_documents(documents([])).count() == 0
     text = " ".join(f"w{i}" for i in range(100))
