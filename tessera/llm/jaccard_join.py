@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.selection import select_documents
+from tessera.llm.selection import select_documents, split_by_ids
 from tessera.llm.words import WHITE, lower, mix, split_words, text_slices
 from tessera.operators.components import component_roots
 from tessera.session import discard, scratch_path
@@ -354,7 +354,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     ).filter("blocks = 1 or other != own").select(
         "doc_id", "component", "size", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("pair"))
     task = ["component", "size", "pair"]
-    docs.join(placed, "doc_id").select(*task, "doc_id", "text").repartition(*task).sortWithinPartitions(
+    compared, _ = split_by_ids(docs, members.select("doc_id"))
+    compared.join(placed, "doc_id").select(*task, "doc_id", "text").repartition(*task).sortWithinPartitions(
         *task, "doc_id").mapInArrow(_compare(similarity), "src long, dst long").write.parquet(where["links"])
 
     roots = component_roots(spark.read.parquet(where["links"]))
