@@ -23,7 +23,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.selection import select_documents
+from tessera.llm.selection import select_documents, split_by_ids
 from tessera.llm.words import PUNCTUATION, lower, mix, span_ids, split_words, text_slices
 from tessera.session import discard, scratch_path
 from tessera.sources.tables import read_table
@@ -252,14 +252,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     known.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label")).write.parquet(usable)
     known = spark.read.parquet(usable)
 
-    def with_texts(labels: DataFrame) -> DataFrame:
+    def with_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(labels, "doc_id").select(
             "doc_id", "text", F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(_FOLDS)).alias("fold"), "label")
 
     # The training rows have a fixed bound, so they can go to every task.
-    with_texts(F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))).write.parquet(labelled_texts)
+    with_texts(docs, F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))).write.parquet(labelled_texts)
     texts = spark.read.parquet(labelled_texts)
-    lexicon = learn_lexicon(texts if known.count() <= TRAINING_ROWS else with_texts(known))
+    lexicon = learn_lexicon(texts if known.count() <= TRAINING_ROWS else with_texts(split_by_ids(docs, known.select("doc_id"))[0], known))
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
     assemble(toxicity_features(texts, lexicon)).select("doc_id", "features").join(
         texts.select("doc_id", "fold", "label").distinct(), "doc_id").repartition(4).write.parquet(path)
