@@ -28,6 +28,8 @@ from tessera.sources.tables import read_table
 #: Order of kinds where spans begin together.
 KINDS = ("email", "ip", "card", "phone", "secret")
 RULES = ("format", "gazetteer", "context")
+#: Matches of a text that are gathered at a time.
+_BLOCK = 256
 
 _EMAIL = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
@@ -94,8 +96,20 @@ def _found(text: Column, pattern: str) -> Column:
 
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gaps"), hits.alias("hits"), F.slice(gaps, 2, F.size(hits)).alias("next"))
     pairs = F.transform(pairs, lambda p: F.struct(p["gaps"].alias("gaps"), p["hits"].alias("hits"), p["next"].alias("next")))
-    zero = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(kind).alias("out"))
-    return F.when(F.size(hits) > 0, F.aggregate(pairs, zero, step, lambda s: s["out"])).otherwise(F.array().cast(kind))
+
+    def none_from(at: Column) -> Column:
+        return F.struct(at.cast("bigint").alias("at"), F.array().cast(kind).alias("out"))
+
+    def in_blocks(pairs: Column) -> Column:
+        # Appending copies the array, so matches are gathered in short blocks.
+        blocks = F.aggregate(
+            F.sequence(F.lit(1), F.size(pairs), F.lit(_BLOCK)), F.array(none_from(F.lit(0))),
+            lambda done, first: F.concat(done, F.array(F.aggregate(
+                F.slice(pairs, first, F.lit(_BLOCK)), none_from(F.element_at(done, -1)["at"]), step))))
+        return F.flatten(F.transform(blocks, lambda b: b["out"]))
+
+    # As an argument of a function the pairs are worked out once, not once for each block.
+    return F.when(F.size(hits) > 0, F.transform(F.array(pairs), in_blocks)[0]).otherwise(F.array().cast(kind))
 
 
 def _judged(spans: Column, kind: str, base: bool, valid, gazetteer) -> Column:
@@ -166,7 +180,7 @@ def train_classifier(spark: SparkSession, votes: Mapping[tuple[str, tuple[int, .
             for k, n in votes.items() for label in (0, 1)]
     model = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False).fit(
         spark.createDataFrame(rows, ["features", "label", "weight"]))
-    return [*model.coefficients.tolist(), model.intercept]
+    return [*model.coefficients.toArray().tolist(), model.intercept]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@ import os
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tessera.llm.personal_data import KINDS, find_personal_data, personal_data, rule_reliability
 
 PATTERNS = {
@@ -67,3 +69,11 @@ def test_query_counts_and_digests(spark):
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == x for k, _, _ in want) for x in KINDS[:4]]
         assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{s}:{e}" for k, s, e in want).encode()).hexdigest()
         assert {f"{k}:{s}:{e}" for k, s, e in want} <= set(r.spans.split(",")) | {""}
+
+
+def test_very_many_matches_in_one_text(documents):
+    # Invented addresses.
+    text = " ".join(f"user{i}@example.com" for i in range(100_000))
+    spans = F.filter("spans", lambda s: s["kind"] == "email")
+    row = find_personal_data(documents([(1, text)])).select(F.size(spans).alias("n"), F.element_at(spans, -1).alias("last")).first()
+    assert (row.n, row.last.start, row.last.end) == (100_000, text.rindex(" ") + 1, len(text))
