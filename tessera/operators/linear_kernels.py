@@ -16,14 +16,10 @@ def soft(a: np.ndarray, kappa: float) -> np.ndarray:
 
 
 def _chol_solver(m: np.ndarray):
+    """A function that solves ``m x = rhs``: the matrix is factorised once, each call only multiplies."""
     try:
-        lower = np.linalg.cholesky(m)
-
-        def solve(rhs):
-            y = np.linalg.solve(lower, rhs)
-            return np.linalg.solve(lower.T, y)
-
-        return solve
+        inverse = np.linalg.inv(np.linalg.cholesky(m))
+        return lambda rhs: inverse.T @ (inverse @ rhs)
     except np.linalg.LinAlgError:
         return lambda rhs: np.linalg.lstsq(m, rhs, rcond=None)[0]
 

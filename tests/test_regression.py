@@ -201,3 +201,29 @@ def test_prices_round_trip(spark):
 def test_normal_equations_shape(spark):
     ne = normal_equations(rq._rows(spark, scale_dir("sf0.001")), ["grp"]).first()
     assert len(ne.gram) == 100 and len(ne.gram[0]) == 100 and len(ne.atb) == 100
+
+
+def test_statistics_of_wide_rows_and_null_groups_arrive_whole(spark):
+    # 2,100 features fill several hundred shuffled arrays; the groups are null, a third of the rows, and the rest.
+    rng = np.random.default_rng(5)
+    a, b = rng.normal(size=(12, 2100)), rng.normal(size=12)
+    groups = [None if i % 3 == 0 else "x" if i % 3 == 1 else "y" for i in range(12)]
+    df = spark.createDataFrame(
+        [(i, g, x.tolist(), float(y)) for i, (g, x, y) in enumerate(zip(groups, a, b))], SCHEMA
+    ).repartition(4)
+    got = {r.grp: r for r in gram_statistics(df, ["grp"]).collect()}
+    assert set(got) == {None, "x", "y"}
+    for g, r in got.items():
+        mine = np.array([h == g for h in groups])
+        assert (r.n, r.dim) == (4, 2100)
+        assert np.allclose(np.reshape(r.gram_flat, (2100, 2100)), a[mine].T @ a[mine])
+        assert np.allclose(r.atb, a[mine].T @ b[mine]) and np.allclose(r.sum_a, a[mine].sum(axis=0))
+        assert (r.sum_b, r.btb) == pytest.approx((b[mine].sum(), (b[mine] ** 2).sum()))
+
+
+def test_statistics_refuse_mixed_widths_and_take_no_rows(spark):
+    mixed = spark.createDataFrame([(1, "g", [1.0, 2.0], 1.0), (2, "g", [1.0], 1.0)], SCHEMA)
+    for parts in (1, 2):
+        with pytest.raises(Exception, match="differ in width"):
+            gram_statistics(mixed.repartition(parts, "row_id"), ["grp"]).collect()
+    assert gram_statistics(mixed.limit(0)).collect() == []
