@@ -59,10 +59,3 @@ def connected_components(
     roots = component_roots(edges, src, dst)
     return nodes.select(F.col(node).alias("id")).distinct().join(roots, "id", "left").select(
         F.col("id").alias(node), F.coalesce("component", "id").alias("comp"))
-
-
-def families(nodes: DataFrame, edges: DataFrame, node: str = "seq_id") -> DataFrame:
-    """``(node, family_id, family_size)`` from components."""
-    comp = connected_components(nodes, edges, node=node, src="left_id", dst="right_id")
-    sizes = comp.groupBy("comp").agg(F.count(F.lit(1)).alias("family_size"))
-    return comp.join(sizes, "comp").select(node, F.col("comp").alias("family_id"), "family_size")

@@ -8,8 +8,9 @@
   are hash-spread over many tasks so that no task holds more than a few.
 * :func:`edit_distance_join` finds every pair of rows within distance k with
   the Pass-Join partition scheme: each string is cut into k + 1 segments, and
-  any string within k edits must contain one segment unchanged, shifted by
-  at most k positions. Candidates are found by an equi-join on
+  any string within k edits must contain one segment unchanged. Counting the
+  edits on both sides of that segment leaves few places to look for it: 26
+  substrings a string for k = 3. Candidates are found by an equi-join on
   ``(length, segment number, hash of segment text)``, deduplicated, then
   verified with the thresholded built-in distance. There is no cross
   product; hot segment keys are salted across tasks.
@@ -79,6 +80,24 @@ def _segments(length: Column, k: int) -> Column:
     return F.array(*[seg(i) for i in range(parts)])
 
 
+def probe_substrings(rows: DataFrame, k: int) -> DataFrame:
+    """The substrings by which a string ``s`` of length ``n`` finds strings at most ``k`` edits away and not longer.
+
+    For every length from ``n - k`` to ``n`` and each of its segments, one row for each start that has to be
+    looked at: ``(len, seg, h, longer, probe_id)``. Among the segments that the edits leave whole, one (number i,
+    from 0) always has i edits before it and at most ``k - i`` after it. Both bound how far it can have moved.
+    """
+    lens = rows.select("id", "n", "s", F.explode(F.sequence(F.greatest(F.col("n") - k, F.lit(0)), F.col("n"))).alias("len"))
+    segs = lens.select("id", "n", "s", "len", F.explode(_segments(F.col("len"), k)).alias("g"))
+    i, start, moved = F.col("g.seg"), F.col("g.start"), F.col("n") - F.col("len")
+    first = F.greatest(start - i, start + moved - (F.lit(k) - i), F.lit(1))
+    last = F.least(start + i, start + moved + (F.lit(k) - i), F.col("n") - F.col("g.size") + 1)
+    return segs.select("id", "n", "s", "len", "g", F.explode(F.sequence(first, last)).alias("pos")).select(
+        "len", F.col("g.seg").alias("seg"), F.xxhash64(F.substring(F.col("s"), F.col("pos"), F.col("g.size"))).alias("h"),
+        (F.col("n") > F.col("len")).alias("longer"), F.col("id").alias("probe_id"),
+    )
+
+
 def _salted_join(index: DataFrame, probe: DataFrame, keys: list[str], salts: int, hot_rows: int) -> DataFrame:
     """Equi-join where keys with more than ``hot_rows`` index rows are split ``salts`` ways.
 
@@ -110,7 +129,7 @@ def edit_distance_join(
     pair at distance 0; null strings never pair.
     """
     base = rows.filter(F.col(col).isNotNull()).select(F.col(key).alias("id"), F.col(col).alias("s"))
-    # Each string expands into (k + 1)^2 (2k + 1) probe substrings: spread before expanding.
+    # Each string expands into many substrings: spread before expanding.
     with_len = spread(base).withColumn("n", F.length("s"))
     # Index side: every segment of every string, keyed by its length.
     index = (
@@ -121,28 +140,10 @@ def edit_distance_join(
             F.col("id").alias("index_id"),
         )
     )
-    # Probe side: for each indexed length L in [n - k, n], each segment of L and
-    # each start within k of the segment's own start, the substring of the probe.
-    lens = with_len.select(
-        "id", "n", "s", F.explode(F.sequence(F.greatest(F.col("n") - k, F.lit(0)), F.col("n"))).alias("len")
-    )
-    segs = lens.select("id", "n", "s", "len", F.explode(_segments(F.col("len"), k)).alias("g"))
-    starts = segs.select(
-        "id", "s", "len", F.col("g.seg").alias("seg"), F.col("g.size").alias("size"),
-        F.explode(
-            F.sequence(
-                F.greatest(F.col("g.start") - k, F.lit(1)),
-                F.least(F.col("g.start") + k, F.col("n") - F.col("g.size") + 1),
-            )
-        ).alias("pos"),
-    ).filter(F.col("pos") <= F.col("n") - F.col("size") + 1)
-    probe = starts.select(
-        "len", "seg", F.xxhash64(F.substring(F.col("s"), F.col("pos"), F.col("size"))).alias("h"),
-        F.col("id").alias("probe_id"),
-    )
     cand = (
-        _salted_join(index, probe, ["len", "seg", "h"], salts, hot_rows)
-        .filter(F.col("index_id") != F.col("probe_id"))
+        _salted_join(index, probe_substrings(with_len, k), ["len", "seg", "h"], salts, hot_rows)
+        # Strings of equal length find each other from both sides; one side is enough.
+        .filter(F.col("longer") & (F.col("index_id") != F.col("probe_id")) | (F.col("index_id") < F.col("probe_id")))
         .select(
             F.least("index_id", "probe_id").alias("left_id"),
             F.greatest("index_id", "probe_id").alias("right_id"),

@@ -38,10 +38,15 @@ def edit_distance_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    seqs = _sequences(spark, data_dir)
-    nodes = seqs.filter(F.col("seq").isNotNull()).select("seq_id")
-    edges = ed.edit_distance_join(seqs, k=3)
-    return components.families(nodes, edges, node="seq_id")
+    """Families of near copies. Only different texts are compared; a copy belongs where its text does."""
+    seqs = _sequences(spark, data_dir).filter(F.col("seq").isNotNull()).select("seq_id", "seq")
+    texts = seqs.groupBy("seq").agg(F.min("seq_id").alias("first_id"))
+    edges = ed.edit_distance_join(texts, k=3, key="first_id")
+    family = components.connected_components(texts, edges, node="first_id", src="left_id", dst="right_id")
+    # A family's smallest id is the first id of one of its texts, so the component already has its name.
+    member = seqs.join(texts.join(family, "first_id"), "seq").select("seq_id", F.col("comp").alias("family_id"))
+    sizes = member.groupBy("family_id").agg(F.count(F.lit(1)).alias("family_size"))
+    return member.join(sizes, "family_id").select("seq_id", "family_id", "family_size")
 
 
 def sequence_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

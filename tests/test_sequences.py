@@ -90,6 +90,21 @@ def test_join_with_short_and_empty_strings(spark):
     assert got == want
 
 
+def test_join_of_many_short_strings_is_whole(spark):
+    # Invented strings over two letters, so that edits pile up around every segment border.
+    rnd = random.Random(7)
+    rows = [(i, "".join(rnd.choice("ab") for _ in range(rnd.randint(0, 14)))) for i in range(250)]
+    df = spark.createDataFrame(rows, "seq_id long, seq string")
+    for k in (1, 2, 3):
+        want = {(i, j, levenshtein(a, b)) for i, a in rows for j, b in rows if i < j and levenshtein(a, b) <= k}
+        assert {tuple(r) for r in ed.edit_distance_join(df, k).collect()} == want
+
+
+def test_join_looks_up_few_substrings(spark):
+    rows = spark.createDataFrame([(1, "acgt" * 50, 200)], "id long, s string, n int")
+    assert ed.probe_substrings(rows, 3).count() == 26
+
+
 def test_salted_join_equals_plain(spark):
     rows = [(i, "acgtacgtac" if i % 2 else "acgtacgtaa") for i in range(60)]
     df = spark.createDataFrame(rows, "seq_id long, seq string")
