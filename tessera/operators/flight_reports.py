@@ -263,30 +263,30 @@ def top_airports_by_arrival_delay(f: DataFrame, k: int = 5) -> DataFrame:
     return top_k(per, ["total_arr_delay"], "dest", k)
 
 
-def top_aircraft_speed(f: DataFrame, k: int = 5) -> DataFrame:
-    """Most flown aircraft with count, first carrier (smallest row_id), mean and deviation of speed.
+def top_aircraft(f: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most flown aircraft: flights, first carrier, mean and deviation of speed and of departure delay.
 
-    Counting and the speed moments use a hash aggregate over all aircraft; the
-    first-carrier lookup, which needs a sort-based aggregate, only runs on the
-    rows of the k winners (a broadcast semi join against a k-row key set).
+    The first carrier is that of the aircraft's smallest ``row_id``, which is never null. A hash aggregate keeps that
+    id for all aircraft, and only the ``k`` winners look up its row.
     """
-    planes = f.filter(F.col("tailnum").isNotNull())
-    s = speed()
-    per = planes.groupBy("tailnum").agg(
+    per = f.filter(F.col("tailnum").isNotNull()).withColumn("speed", speed()).groupBy("tailnum").agg(
         F.count(F.lit(1)).alias("n_flights"),
-        F.avg(s).alias("avg_speed"),
-        F.stddev_pop(s).alias("stddev_speed"),
+        F.min("row_id").alias("row_id"),
+        F.avg("speed").alias("avg_speed"),
+        F.stddev_pop("speed").alias("stddev_speed"),
+        F.avg("depdelaymins").alias("avg_delay"),
+        F.stddev_pop("depdelaymins").alias("stddev_delay"),
     )
     best = top_k(per, ["n_flights"], "tailnum", k)
-    first = (
-        flights_for(planes, "tailnum", F.broadcast(best.select("tailnum")))
-        .groupBy("tailnum")
-        .agg(F.min_by("carrier", "row_id").alias("carrier"))
-    )
-    return (
-        best.join(F.broadcast(first), "tailnum", "left")
-        .select("tailnum", "carrier", "avg_speed", "stddev_speed", "n_flights", "rank")
-    )
+    found = f.select("tailnum", "row_id", "carrier").join(F.broadcast(best), ["tailnum", "row_id"])
+    # A row stored twice under one id is still one first row.
+    numbers = [c for c in best.columns if c not in ("tailnum", "row_id")]
+    return found.groupBy("tailnum").agg(F.min("carrier").alias("carrier"), *[F.max(c).alias(c) for c in numbers])
+
+
+def top_aircraft_speed(f: DataFrame, k: int = 5) -> DataFrame:
+    """Most flown aircraft with count, first carrier (smallest row_id), mean and deviation of speed."""
+    return top_aircraft(f, k).select("tailnum", "carrier", "avg_speed", "stddev_speed", "n_flights", "rank")
 
 
 def top_aircraft_delay(f: DataFrame, k: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import flight_reports as fr
+from tessera.operators import flight_report as report, flight_reports as fr
 from tessera.plans import flight_queries as fq
 
 from .conftest import assert_rows_close, duck, duck_rows, scale_dir, spark_rows
@@ -166,3 +166,34 @@ def test_estimates_within_bounds(spark):
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert got in set(vals)
             assert exact_q(q - 0.01) <= got <= exact_q(q + 0.01)
+
+
+def test_report_reads_the_table_ten_times_and_equals_single_reports(spark):
+    flights = spark.read.parquet(f"{scale_dir('odd')}/flights.parquet")
+    lines = report.report_lines(flights)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") <= 10
+    text = {}
+    for r in sorted(lines.collect(), key=lambda r: (r.section, r.line_no)):
+        text.setdefault(r.section, []).append(r.line)
+    assert sorted(text) == list(range(1, 21))
+    single = {
+        1: fr.flight_count, 2: fr.overall_delay_rate, 3: fr.carrier_delay_share, 4: fr.flights_by_weekday,
+        5: fr.delay_hours_by_weekday, 6: fr.top_carriers_by_flights, 7: fr.top_carriers_by_delay,
+        8: fr.distance_speed_corr, 9: fr.arrival_departure_corr, 10: fr.top_carriers_by_speed,
+        11: fr.top_carriers_by_distance, 13: fr.top_aircraft_delay, 16: fr.top_arrival_airports,
+        18: fr.top_airports_by_arrival_delay, 20: fr.speed_dispersion,
+    }
+    for number, build in single.items():
+        table = build(flights)
+        names = [c for c in table.columns if c != "rank"]
+        rows = sorted(table.collect(), key=lambda r: r["rank"]) if "rank" in table.columns else table.collect()
+        got = [line.split("\t") for line in text[number][1:]]
+        assert got[0] == names and len(got) == len(rows) + 1
+        for cells, row in zip(got[1:], rows):
+            for cell, name in zip(cells, names):
+                want = row[name]
+                if isinstance(want, float):
+                    assert float(cell) == pytest.approx(want)
+                else:
+                    assert cell == ("NULL" if want is None else str(want))
