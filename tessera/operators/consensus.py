@@ -1,176 +1,146 @@
-"""Distributed consensus forms of the lasso.
-
-* :func:`lasso_row_consensus` keeps one dual vector per row beside the row
-  and runs a fixed number of steps; each step is one aggregate over all rows
-  plus a checkpoint that cuts the lineage.
-* :func:`lasso_block_consensus` splits the rows into hashed blocks, reduces
-  each block to its statistics once, and runs consensus ADMM rounds in which
-  only ``z`` and the per-block duals (K x D numbers) travel, like the
-  broadcast-weights / aggregate-updates loop of iterative MLlib solvers.
+"""Consensus forms of the lasso, each from one scan of the rows.
+
+* :func:`lasso_row_consensus` gives every row its own estimate and dual
+  vector. Both are fixed functions of the row and of the consensus points
+  so far, so their means follow from a few sums over the rows: no state is
+  kept beside the rows, and no step reads them again.
+* :func:`lasso_block_consensus` splits the rows into hashed blocks and reduces
+  each to its statistics. The rounds then only use those: K matrices of the
+  features' width, whatever the number of rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tessera.functions.vectors import literal_vector, sq_norm
 from tessera.operators import linear_kernels as K
 from tessera.operators.normal_equations import gram_statistics, usable_rows
-from tessera.session import shared_dir
 
+MODEL = "coef array<double>, intercept double, n_iter int, converged boolean"
+
+
+def _weighted_sums(steps: int, rho: float):
+    """Per task, for j below ``steps``: the sums of ``u v^j a b`` and of ``u v^j``, and the row count.
 
-def _mean_vector(df: DataFrame, col: str) -> np.ndarray:
-    """Elementwise mean of an array column: D numbers back to the driver."""
-    rows = (
-        df.select(F.posexplode(col).alias("pos", "v"))
-        .groupBy("pos")
-        .agg(F.avg("v").alias("m"))
-        .collect()
-    )
-    out = np.zeros(len(rows))
-    for r in rows:
-        out[r.pos] = r.m
-    return out
+    ``u = rho / (|a|^2 + rho)`` and ``v = 1 - u`` are numbers of a row.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = 0.0, 0
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            a = batch.column("a").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            b = batch.column("b").to_numpy(zero_copy_only=False)
+            u = rho / (np.einsum("ij,ij->i", a, a) + rho)
+            weights = u * (1.0 - u) ** np.arange(steps)[:, None]
+            total = total + np.column_stack([(weights * b) @ a, weights.sum(axis=1)])
+            n += batch.num_rows
+        if n:
+            yield pa.RecordBatch.from_pydict({
+                "step": pa.array(range(steps), type=pa.int32()), "n": pa.array([n] * steps, type=pa.int64()),
+                "sums": pa.array(total.tolist(), type=pa.list_(pa.float64()))})
+
+    return fold
 
 
 def lasso_row_consensus(
     df: DataFrame, steps: int = 3, alpha: float = 0.01, rho: float = 1.0,
-    features: str = "features", label: str = "label", key: str = "row_id",
+    features: str = "features", label: str = "label",
 ) -> DataFrame:
     """Row-wise consensus steps; returns ``(step, feature, x, z)`` with ``x`` the row mean.
 
     Per row: ``x_i = (a_i b_i + rho z - nu_i) / (|a_i|^2 + rho)`` (a scalar
     divisor); ``z = mean(x) + mean(nu) / rho - (alpha / rho) sign(z_old)``;
     then ``nu_i += rho (x_i - z)``. The recurrence defines the result.
+
+    Written out with u and v of :func:`_weighted_sums`, a row's dual vector after t steps is the sum over j < t of
+    ``v^j (u a b + rho u z[t-1-j] - rho z[t-j])``, so the means need only ``steps`` sums of vectors over the rows.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
     rows = usable_rows(df, features, label).select(
-        key, F.col(features).cast("array<double>").alias("a"), F.col(label).cast("double").alias("b")
-    )
-    state = rows.withColumn("nu", F.transform("a", lambda v: v * 0.0))
-    z = None
-    records = []
-    for step in range(1, steps + 1):
-        zc = literal_vector(z) if z is not None else F.transform("a", lambda v: v * 0.0)
-        denom = sq_norm("a") + F.lit(float(rho))
-        x = F.zip_with(
-            F.zip_with(F.transform("a", lambda v: v * F.col("b")), zc, lambda p, q: p + q * float(rho)),
-            F.col("nu"),
-            lambda p, q: (p - q) / denom,
-        )
-        with_x = state.withColumn("x", x).checkpoint(eager=True)
-        xbar = _mean_vector(with_x, "x")
-        nubar = _mean_vector(with_x, "nu")
-        z_old = np.zeros_like(xbar) if z is None else z
-        z = xbar + nubar / rho - (alpha / rho) * np.sign(z_old)
-        records += [(step, j, float(xbar[j]), float(z[j])) for j in range(len(z))]
-        zl = literal_vector(z)
-        state = with_x.select(
-            key, "a", "b",
-            F.zip_with(F.col("nu"), F.zip_with("x", zl, lambda p, q: p - q), lambda n, r: n + r * float(rho)).alias("nu"),
-        )
+        F.col(features).cast("array<double>").alias("a"), F.col(label).cast("double").alias("b"))
+    parts = rows.mapInArrow(_weighted_sums(steps, float(rho)), "step int, n bigint, sums array<double>")
+    # steps x (features + 1) sums reach the driver, however many rows there are.
+    found = parts.select("step", "n", F.posexplode("sums").alias("pos", "v")).groupBy("step", "pos").agg(
+        F.sum("v").alias("v"), F.sum("n").alias("n")).collect()
     schema = "step int, feature int, x double, z double"
-    return spark.createDataFrame(records, schema)
+    if not found:
+        return df.sparkSession.createDataFrame([], schema)
+    means = np.zeros((steps, 1 + max(r.pos for r in found)))
+    for r in found:
+        means[r.step, r.pos] = r.v / r.n
+    ab, u = means[:, :-1], means[:, -1]
+    # Means of v^j: the first is 1, and u v^j = v^j - v^(j+1).
+    v = 1.0 - np.concatenate([[0.0], np.cumsum(u)])
+
+    z = [np.zeros(ab.shape[1])]
+    records = []
+    for t in range(1, steps + 1):
+        x = ab[t - 1] / rho + u[0] * z[t - 1]
+        nu = ab[:t - 1].sum(axis=0)
+        for j in range(t - 1):
+            x = x + u[j] * z[t - 1 - j] - (u[j] - u[j + 1]) * z[t - 2 - j]
+            nu = nu + rho * (u[j] * z[t - 2 - j] - v[j] * z[t - 1 - j])
+        z.append(x + nu / rho - (alpha / rho) * np.sign(z[t - 1]))
+        records += [(t, j, float(x[j]), float(z[t][j])) for j in range(len(x))]
+    return df.sparkSession.createDataFrame(records, schema)
+
+
+def consensus_rounds(
+    grams: np.ndarray, cross: np.ndarray, alpha: float, rho: float | None, relax: float, tol: float, max_rounds: int
+) -> tuple[np.ndarray, int, bool]:
+    """Consensus ADMM over K blocks' statistics (K x D x D and K x D): the common point, rounds, converged."""
+    k, d = cross.shape
+    if rho is None:
+        rho = max(float(np.trace(grams, axis1=1, axis2=2).sum()) / (k * d), 1e-12)
+    values, vectors = np.linalg.eigh(grams)
+    # Each block's inverse of (G_k + rho I), found once.
+    inverse = (vectors / (values + rho)[:, None, :]) @ vectors.transpose(0, 2, 1)
+    z, nu = np.zeros(d), np.zeros((k, d))
+    for rounds in range(1, max_rounds + 1):
+        x = (inverse @ (cross + rho * z - nu)[:, :, None])[:, :, 0]
+        # Over-relaxation (Boyd et al. 2011, 3.4.3) mixes the point before into each block's update.
+        mixed = relax * x + (1.0 - relax) * z
+        before, z = z, K.soft((mixed + nu / rho).mean(axis=0), alpha / (k * rho))
+        nu = nu + rho * (mixed - z)
+        apart, moved = np.abs(x - z).max(), np.abs(z - before).max()
+        if max(apart, moved) <= tol * max(1.0, np.abs(z).max()):
+            return z, rounds, True
+    return z, max_rounds, False
 
 
 def lasso_block_consensus(
     df: DataFrame, blocks: int = 8, alpha: float = 0.01, rho: float | None = None,
-    max_rounds: int = 200, tol: float = 1e-7, features: str = "features", label: str = "label",
+    max_rounds: int = 2000, tol: float = 1e-12, features: str = "features", label: str = "label",
     key: str = "row_id", relax: float = 1.6,
 ) -> DataFrame:
     """Consensus ADMM over ``blocks`` hashed row blocks; returns the model row.
 
-    Rounds: ``x_k = (G_k + rho I)^-1 (c_k + rho z - nu_k)`` in parallel over the
-    blocks, ``z = S_{alpha/(K rho)}(mean x + mean nu / rho)``, ``nu_k += rho (x_k - z)``.
-    The block split does not change the optimum; after the rounds the
-    consensus point is polished exactly on the summed statistics.
+    Rounds: ``x_k = (G_k + rho I)^-1 (c_k + rho z - nu_k)`` for every block,
+    ``z = S_{alpha/(K rho)}(mean x + mean nu / rho)``, ``nu_k += rho (x_k - z)``,
+    until the blocks agree. Their common point is the answer. Where there are fewer
+    rows than features, many points are nearly as good and blocks can take very long to agree: after
+    ``max_rounds`` the exact path on their summed statistics settles it. One task does
+    all this: it holds ``blocks`` matrices of D x D numbers, and no rows.
     """
-    spark = df.sparkSession
     rows = usable_rows(df, features, label).withColumn("block", F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)))
-    stats = gram_statistics(rows, ["block"], features, label).persist(StorageLevel.MEMORY_AND_DISK)
-    meta = stats.select("block", "dim", F.aggregate(
-        F.sequence(F.lit(0), F.col("dim") - 1), F.lit(0.0),
-        lambda acc, i: acc + F.col("gram_flat")[i * F.col("dim") + i],
-    ).alias("trace")).collect()
-    if not meta:
-        return spark.createDataFrame([], "coef array<double>, intercept double, n_iter int, converged boolean")
-    d = int(meta[0].dim)
-    ids = sorted(int(r.block) for r in meta)
-    k = len(ids)
-    if rho is None:
-        rho = max(sum(r.trace for r in meta) / (k * d), 1e-12)
-    z = np.zeros(d)
-    nu = {b: np.zeros(d) for b in ids}
-    converged = False
-    rounds = 0
-    for rounds in range(1, max_rounds + 1):
-        xs = _block_updates(stats, z, nu, rho)
-        # Over-relaxation (Boyd et al. 2011, 3.4.3) mixes the previous
-        # consensus point into each block's update; 1.6 is the usual factor.
-        xh = {b: relax * xs[b] + (1.0 - relax) * z for b in ids}
-        xbar = np.mean([xh[b] for b in ids], axis=0)
-        nubar = np.mean([nu[b] for b in ids], axis=0)
-        z_old = z
-        z = K.soft(xbar + nubar / rho, alpha / (k * rho))
-        for b in ids:
-            nu[b] = nu[b] + rho * (xh[b] - z)
-        r = np.sqrt(sum(np.sum((xs[b] - z) ** 2) for b in ids))
-        s = rho * np.sqrt(k) * np.linalg.norm(z - z_old)
-        if r < tol * max(1.0, np.linalg.norm(z)) and s < tol * max(1.0, rho * np.linalg.norm(nubar)):
-            converged = True
-            break
-    total = _summed_statistics(stats, d)
-    stats.unpersist()
-    G, c = total
-    x = K.lasso_exact(G, c, alpha, K.lasso_cd(G, c, alpha, x0=z))
-    if not K.lasso_kkt_ok(G, c, alpha, x):
-        x, _, _ = K.lasso(G, c, alpha)
-    ok = K.lasso_kkt_ok(G, c, alpha, x)
-    return spark.createDataFrame(
-        [([float(v) for v in x], 0.0, rounds, bool(ok))],
-        "coef array<double>, intercept double, n_iter int, converged boolean",
-    )
-
-
-def _block_updates(stats: DataFrame, z: np.ndarray, nu: dict, rho: float) -> dict:
-    """One parallel x-update over the cached block statistics; K vectors come back."""
-    spark = stats.sparkSession
-    shared = spark.sparkContext.broadcast({"z": z, "nu": nu, "rho": rho})
-
-    def run(batches):
-        state = shared.value
-        for pdf in batches:
-            out_b, out_x = [], []
-            for _, row in pdf.iterrows():
-                dd = int(row["dim"])
-                G = np.asarray(row["gram_flat"], dtype=float).reshape(dd, dd)
-                c = np.asarray(row["atb"], dtype=float)
-                b = int(row["block"])
-                x = K.consensus_block_step(G, c, state["z"], state["nu"][b], state["rho"])
-                out_b.append(b)
-                out_x.append([float(v) for v in x])
-            yield pd.DataFrame({"block": out_b, "x": out_x})
-
-    schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("x", T.ArrayType(T.DoubleType()))])
-    got = stats.select("block", "dim", "gram_flat", "atb").mapInPandas(run, schema).collect()
-    shared.unpersist()
-    return {int(r.block): np.asarray(r.x) for r in got}
-
-
-def _summed_statistics(stats: DataFrame, d: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the block statistics into the whole-table Gram and cross products."""
-    flat = stats.select(F.posexplode("gram_flat").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v"))
-    G = np.zeros(d * d)
-    for r in flat.collect():
-        G[r.pos] = r.v
-    cs = stats.select(F.posexplode("atb").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v"))
-    c = np.zeros(d)
-    for r in cs.collect():
-        c[r.pos] = r.v
-    return G.reshape(d, d), c
+    stats = gram_statistics(rows, ["block"], features, label).select("block", "dim", "gram_flat", "atb")
+
+    def agree(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        d = table.column("dim")[0].as_py()
+        grams = np.stack([g.values.to_numpy() for g in table.column("gram_flat")]).reshape(-1, d, d)
+        cross = np.stack([c.values.to_numpy() for c in table.column("atb")])
+        z, rounds, converged = consensus_rounds(grams, cross, alpha, rho, relax, tol, max_rounds)
+        if not converged:
+            z, _, converged = K.lasso(grams.sum(axis=0), cross.sum(axis=0), alpha)
+        return pa.table({
+            "coef": pa.array([z.tolist()], type=pa.list_(pa.float64())), "intercept": pa.array([0.0]),
+            "n_iter": pa.array([rounds], type=pa.int32()), "converged": pa.array([converged])})
+
+    return stats.groupBy().applyInArrow(agree, MODEL)

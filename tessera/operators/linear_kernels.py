@@ -222,11 +222,6 @@ def lasso_kkt_ok(G, c, alpha, x, rel=1e-7):
     return bool(on_ok and off_ok)
 
 
-def consensus_block_step(G, c, z, nu, rho):
-    """One local x-update of block consensus ADMM: ``(G_k + rho I)^-1 (c_k + rho z - nu_k)``."""
-    return ridge(G, c + rho * z - nu, rho)
-
-
 def simplex_projection(v: np.ndarray) -> np.ndarray:
     """Euclidean projection onto ``{x >= 0, sum x = 1}``."""
     n = v.shape[0]

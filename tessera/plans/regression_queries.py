@@ -96,8 +96,10 @@ def lasso_row_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lasso_block_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasso coefficients over the whole table; an unfinished fit is an error, not a result."""
     model = consensus.lasso_block_consensus(_rows(spark, data_dir), blocks=8, alpha=0.01)
-    return model.select(F.posexplode("coef").alias("feature", "coef")).select(
+    coef = F.when(F.col("converged"), F.col("coef")).otherwise(F.raise_error(F.lit("the fit did not converge")))
+    return model.select(F.posexplode(coef).alias("feature", "coef")).select(
         F.col("feature").cast("int"), "coef"
     )
 

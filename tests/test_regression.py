@@ -46,6 +46,36 @@ def test_hand_row_consensus_first_step(hand):
     assert (got[(1, 0)], got[(1, 1)]) == pytest.approx((0.75, 0.00125))
 
 
+@pytest.mark.parametrize("rho", [1.0, 2.5])
+def test_row_consensus_follows_the_recurrence(spark, rho):
+    rows = spark.read.parquet(f"{scale_dir('odd')}/regression_rows.parquet")
+    a, b = (np.array(v) for v in zip(*rows.select("features", "label").dropna().collect()))
+    x, z, nu = np.zeros_like(a), np.zeros(a.shape[1]), np.zeros_like(a)
+    want = {}
+    for step in range(1, 6):
+        x = (a * b[:, None] + rho * z - nu) / ((a ** 2).sum(axis=1) + rho)[:, None]
+        new = x.mean(axis=0) + nu.mean(axis=0) / rho - 0.3 / rho * np.sign(z)
+        nu, z = nu + rho * (x - new), new
+        want |= {(step, j): (x[:, j].mean(), z[j]) for j in range(len(z))}
+    got = {(r.step, r.feature): (r.x, r.z) for r in consensus.lasso_row_consensus(rows, 5, 0.3, rho).collect()}
+    assert set(got) == set(want)
+    assert all(got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-12) for k in want)
+    assert consensus.lasso_row_consensus(rows.limit(0)).collect() == []
+
+
+def test_block_consensus_agrees_with_fewer_rows_than_features(spark):
+    rows = spark.read.parquet(f"{scale_dir('sf0.001')}/regression_rows.parquet").select("row_id", "features", "label").dropna()
+    a, b = (np.array(v) for v in zip(*rows.select("features", "label").collect()))
+    model = consensus.lasso_block_consensus(rows).first()
+    best, _, _ = K.lasso(a.T @ a, a.T @ b, 0.01)
+
+    def objective(x):
+        return 0.5 * ((a @ x - b) ** 2).sum() + 0.01 * np.abs(x).sum()
+
+    assert len(a) < a.shape[1] and model.converged
+    assert objective(np.array(model.coef)) == pytest.approx(objective(best), rel=1e-7)
+
+
 def test_hand_block_consensus(hand):
     coef = consensus.lasso_block_consensus(hand, blocks=2).first().coef
     assert coef == pytest.approx([2.99, 0.0], abs=1e-9)
