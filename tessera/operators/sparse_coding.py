@@ -27,6 +27,10 @@ from tessera.operators.partitioning import spread
 # Largest dictionary accepted (rows x columns), since it is shipped to every task.
 MAX_DICTIONARY_CELLS = 4_000_000
 
+# Further steps for codes that are not exact yet: optimality is tested after every ROUND_STEPS.
+EXACT_ROUNDS = 20
+ROUND_STEPS = 100
+
 
 def dictionary_matrix(atoms: DataFrame, row: str = "atom_row", col: str = "coeffs") -> np.ndarray:
     """The dictionary as a NumPy matrix, row ``r`` from the table row with ``row == r``."""
@@ -85,17 +89,23 @@ def basis_pursuit_batch(B, P, Q, rho=1.0, relax=1.0, abstol=1e-4, reltol=1e-2, m
     return Z, n_iter, converged, hist
 
 
-def _certified(A: np.ndarray, b: np.ndarray, x: np.ndarray, tol: float = 1e-9) -> bool:
-    """Dual certificate for ``min |x|_1, Ax = b``: feasible x and y with ``A_S' y = sign(x_S)``, ``|A' y| <= 1``."""
-    scale = max(1.0, float(np.abs(b).max()))
-    if np.linalg.norm(A @ x - b) > tol * scale:
-        return False
-    support = x != 0
-    if not support.any():
-        return bool(np.allclose(b, 0))
-    y, *_ = np.linalg.lstsq(A[:, support].T, np.sign(x[support]), rcond=None)
-    corr = A.T @ y
-    return bool(np.all(np.abs(corr[support] - np.sign(x[support])) < 1e-7) and np.all(np.abs(corr) <= 1 + 1e-7))
+def corrected_codes(Z: np.ndarray, B: np.ndarray, A: np.ndarray, tol: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
+    """Move every code onto ``A x = b`` within its own support, and say which are then proven optimal.
+
+    The proof for ``min |x|_1, Ax = b`` is a feasible x and a y with ``A_S' y = sign(x_S)`` and ``|A' y| <= 1``. With
+    ``W`` the pseudo-inverse of ``A_S A_S'``, both the correction and y are products with W, so the
+    whole batch is done at once.
+    """
+    support = (Z != 0).astype(float)
+    W = np.linalg.pinv((support[:, None, :] * A) @ A.T, rcond=1e-12, hermitian=True)
+    missing = B - Z @ A.T
+    X = Z + support * ((W @ missing[:, :, None])[:, :, 0] @ A)
+    signs = np.sign(X)
+    y = (W @ (signs @ A.T)[:, :, None])[:, :, 0]
+    corr = y @ A
+    feasible = np.linalg.norm(B - X @ A.T, axis=1) <= tol * np.maximum(1.0, np.abs(B).max(axis=1))
+    matches = np.all((signs == 0) | (np.abs(corr - signs) < 1e-7), axis=1)
+    return X, feasible & matches & np.all(np.abs(corr) <= 1 + 1e-7, axis=1)
 
 
 def _simplex_l1(A: np.ndarray, b: np.ndarray, max_pivots: int = 5000) -> np.ndarray:
@@ -169,20 +179,27 @@ def exact_codes(Z: np.ndarray, B: np.ndarray, A: np.ndarray) -> np.ndarray:
     """The exact L1-minimal code of each signal, starting from the iteration's codes.
 
     The iteration stops at a loose tolerance, where ``z`` is sparse but only
-    approximately feasible. Each code is first corrected onto ``A x = b`` on
-    its own support; when a dual certificate proves that point optimal it is
-    kept, otherwise the small linear program is solved exactly.
+    approximately feasible. All codes go on together, with a step in proportion to
+    each signal, and leave once :func:`corrected_codes` proves them optimal. The few
+    that are left after ``EXACT_ROUNDS`` have their small linear program solved one by one.
     """
-    out = Z.copy()
-    for i in range(Z.shape[0]):
-        support = np.abs(Z[i]) > 0
-        x = Z[i].copy()
-        if support.any():
-            delta, *_ = np.linalg.lstsq(A[:, support], B[i] - A @ x, rcond=None)
-            x[support] += delta
-        if not _certified(A, B[i], x):
-            x = _simplex_l1(A, B[i])
-        out[i] = x
+    out, proven = corrected_codes(Z, B, A)
+    P, Q = projector(A)
+    left = np.flatnonzero(~proven)
+    z, q = Z[left], B[left] @ Q.T
+    u, step = np.zeros_like(z), 0.05 * np.abs(q).max(axis=1, keepdims=True, initial=0.0)
+    for _ in range(EXACT_ROUNDS):
+        if not left.size:
+            break
+        for _ in range(ROUND_STEPS):
+            v = 1.6 * ((z - u) @ P + q) - 0.6 * z + u
+            u = np.clip(v, -step, step)
+            z = v - u
+        fixed, proven = corrected_codes(z, B[left], A)
+        out[left[proven]] = fixed[proven]
+        left, z, u, q, step = (part[~proven] for part in (left, z, u, q, step))
+    for i in left:
+        out[i] = _simplex_l1(A, B[i])
     return out
 
 

@@ -70,3 +70,17 @@ def test_reconstruction_laws(spark):
         np.testing.assert_allclose(b_hat, A @ code, rtol=1e-9, atol=1e-12)
         assert r.residual_norm == pytest.approx(np.linalg.norm(b_hat - b), abs=1e-12)
         assert r.residual_norm <= 0.01 * np.linalg.norm(b) + 1e-3
+
+
+def test_codes_are_as_small_as_the_linear_program_gives():
+    # Invented signals of very different sizes, among them a zero signal and one that is a single atom.
+    rng = np.random.default_rng(3)
+    A = rng.normal(size=(6, 15))
+    B = np.vstack([rng.normal(size=(40, 6)) * 10.0 ** rng.integers(-3, 4, size=(40, 1)), np.zeros(6), 5.0 * A[:, 2]])
+    P, Q = sc.projector(A)
+    start, *_ = sc.basis_pursuit_batch(B, P, Q)
+    codes = sc.exact_codes(start, B, A)
+    for code, b in zip(codes, B):
+        assert np.allclose(A @ code, b, atol=1e-8 * max(1.0, np.abs(b).max()))
+        assert np.abs(code).sum() == pytest.approx(np.abs(sc._simplex_l1(A, b)).sum(), rel=1e-6, abs=1e-9)
+    assert sc.exact_codes(start[:0], B[:0], A).shape == (0, 15)
