@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import vector_search
-from tessera.llm.vector_search import nearest, top_of_block
+from tessera.llm.vector_search import may_stop_early, nearest, top_of_block
 
 
 @pytest.mark.parametrize("block", [8192, 40])
@@ -36,3 +36,28 @@ def test_stops_before_it_has_read_all():
     best, scores, scored = top_of_block(ids, vectors, np.argsort(vectors, axis=0), -1, np.array([3.0, 1.0, 0.0]), 5)
     assert scored < 2500
     assert scores.tolist() == np.sort(vectors @ [3, 1, 0])[::-1][:5].tolist()
+
+
+def test_queries_that_see_all_are_scored_together(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(0, 40, (600, 48)).round().astype(int)
+    vectors[500:] = vectors[:100]
+    order = np.argsort(vectors, axis=0, kind="stable")
+    assert not may_stop_early(vectors, order, vectors).any()
+    monkeypatch.setattr(vector_search, "_SCORES", 5000)
+    one_by_one = []
+    monkeypatch.setattr(vector_search, "top_of_block", lambda *a: one_by_one.append(a))
+    ids = np.arange(600) // 2 * 2  # every id twice
+    rows = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, vector array<long>")
+    search = vector_search._search(5)
+    asks = np.arange(600) % 100 == 0
+    table = rows.withColumn("asks", F.lit(False)).unionByName(
+        rows.filter(F.col("vec_id") % 100 == 0).withColumn("asks", F.lit(True))).toArrow()
+    found = search(table).to_pylist()
+    assert not one_by_one
+    want = []
+    for q in np.flatnonzero(np.isin(ids, ids[asks]) & (ids % 100 == 0)):
+        scores = vectors @ vectors[q]
+        best = sorted((-int(s), int(i)) for s, i in zip(scores, ids) if i != ids[q])[:5]
+        want += [(int(ids[q]), i, -s) for s, i in best]
+    assert sorted((r["query_id"], r["vec_id"], r["score"]) for r in found) == sorted(want)
