@@ -123,7 +123,8 @@ def _superseded_schema() -> T.StructType:
 
 def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not exists(spark, path):
-        return spark.createDataFrame([], schema)
+        # Empty by its plan, so that joins with it are dropped and no task starts for it.
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
