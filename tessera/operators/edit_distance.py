@@ -6,14 +6,15 @@
   short pairs stay on the built-in, long pairs (quadratic cells in the
   millions) go to the bit-parallel kernel through an Arrow-batched UDF and
   are hash-spread over many tasks so that no task holds more than a few.
-* :func:`edit_distance_join` finds every pair of rows within distance k with
+* :func:`near_texts` finds every pair of different texts within distance k with
   the Pass-Join partition scheme: each string is cut into k + 1 segments, and
   any string within k edits must contain one segment unchanged. Counting the
   edits on both sides of that segment leaves few places to look for it: 26
-  substrings a string for k = 3. Candidates are found by an equi-join on
-  ``(length, segment number, hash of segment text)``, deduplicated, then
-  verified with the thresholded built-in distance. There is no cross
-  product; hot segment keys are salted across tasks.
+  substrings a string for k = 3. Texts with an equal ``(length, segment number,
+  hash of segment text)`` meet in a cell. Only ids travel until it is known which cells
+  hold two texts. Large cells are cut into blocks, so a text is sent once a
+  block and not once a pair, and tasks compare blocks in batches.
+* :func:`edit_distance_join` lists the pairs of rows that hold such texts.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.bitparallel import levenshtein as _bitparallel
+from tessera.functions.near_texts import comparing
 from tessera.operators.partitioning import spread
+from tessera.session import scratch_path
 
 # Pairs whose longer string reaches this many characters use the bit-parallel kernel.
 LONG_PAIR_CHARS = 2000
@@ -98,25 +101,63 @@ def probe_substrings(rows: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _salted_join(index: DataFrame, probe: DataFrame, keys: list[str], salts: int, hot_rows: int) -> DataFrame:
-    """Equi-join where keys with more than ``hot_rows`` index rows are split ``salts`` ways.
+def _meeting_hashes(k: int) -> Column:
+    """Hashes of the pieces by which texts of length ``len`` and ``n`` can meet, in the same places for both sides.
 
-    Probe rows of a hot key pick one salt from a hash of their id; the index
-    rows of that key are copied once per salt. Other keys join unsalted.
+    An index row repeats the hash of its segment for every place where a probe looks for it. Places outside a
+    probe's range repeat the nearest one.
     """
-    counts = index.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
-    hot = counts.select(*keys, F.lit(True).alias("_hot"))
-    index_s = (
-        index.join(hot, keys, "left")
-        .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
-        .drop("_hot")
-    )
-    probe_s = (
-        probe.join(hot, keys, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("probe_id"), F.lit(salts))).otherwise(F.lit(0)))
-        .drop("_hot")
-    )
-    return index_s.join(probe_s, keys + ["_salt"]).drop("_salt")
+    segs, moved, out = _segments(F.col("len"), k), F.col("n") - F.col("len"), []
+    for i in range(k + 1):
+        start, size = segs[i]["start"], segs[i]["size"]
+        first = F.greatest(start - i, start + moved - (k - i), F.lit(1))
+        last = F.least(start + i, start + moved + (k - i), F.col("n") - size + 1)
+        for step in range(2 * min(i, k - i) + 1):
+            pos = F.when(F.col("asks"), F.least(first + step, last)).otherwise(start)
+            out.append(F.xxhash64(F.substring(F.col("s"), pos, size)))
+    return F.array(*out)
+
+
+def near_texts(
+    texts: DataFrame, k: int = 3, key: str = "id", col: str = "text", spanning: bool = False,
+    salts: int = 16, hot_rows: int = 10_000,
+) -> DataFrame:
+    """Pairs ``left_id < right_id`` of different texts within distance ``k``, with their ``distance``.
+
+    Every text stands in one row and has its own id; nulls never pair. With ``spanning``, only as many links are
+    returned as connect the same texts, and ``distance`` has no meaning. Cells with more than ``hot_rows`` rows of a side are
+    cut into at least ``salts`` blocks; blocks hold 1,024 texts at most, fewer if the texts are long.
+    """
+    base = texts.filter(F.col(col).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(col).alias("s"))
+    # Each string expands into many substrings: spread before expanding.
+    with_len = spread(base).withColumn("n", F.length("s"))
+    index = with_len.select("id", "n", "s", F.explode(_segments(F.col("n"), k)).alias("g")).select(
+        F.col("n").alias("len"), F.col("g.seg").alias("seg"),
+        F.xxhash64(F.substring(F.col("s"), F.col("g.start"), F.col("g.size"))).alias("h"), "id", F.lit(False).alias("asks"))
+    probe = probe_substrings(with_len, k).select("len", "seg", "h", F.col("probe_id").alias("id"), F.lit(True).alias("asks"))
+    rows, cell = index.unionByName(probe), ["len", "seg", "h"]
+
+    def blocks(n: Column) -> Column:
+        filled = F.ceil(n * F.greatest(F.col("len"), F.lit(2048)) / F.lit(2048 * 1024))
+        return F.greatest(filled, F.when(n > hot_rows, salts).otherwise(1)).cast("long")
+
+    met = rows.groupBy(*cell).agg(
+        F.count_if(~F.col("asks")).alias("n_index"), F.count_if("asks").alias("n_probe"), F.min("id").alias("_a"), F.max("id").alias("_b")
+    ).filter("n_index > 0 AND _a < _b").select(
+        *cell, blocks(F.col("n_index")).alias("index_blocks"), blocks(F.col("n_probe")).alias("probe_blocks"))
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("asks"), F.col("probe_blocks")).otherwise(F.col("index_blocks")))
+    others = F.when(F.col("asks"), F.col("index_blocks")).otherwise(F.col("probe_blocks"))
+    dealt = rows.join(met, cell).select(
+        *cell, "id", "asks", own.alias("_own"), F.explode(F.sequence(F.lit(0).cast("long"), others - 1)).alias("_other")
+    ).select(
+        *cell, "id", "asks", F.when(F.col("asks"), F.col("_other")).otherwise(F.col("_own")).alias("index_block"),
+        F.when(F.col("asks"), F.col("_own")).otherwise(F.col("_other")).alias("probe_block"))
+    place = [*cell, "index_block", "probe_block"]
+    # Comparing costs far more than its bytes suggest, so the number of tasks is given and kept.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    sent = dealt.join(base.withColumn("n", F.length("s")), "id").repartition(tasks, *place).sortWithinPartitions(*place, "asks", "id")
+    return sent.select(*place, "asks", "id", "n", "s", _meeting_hashes(k).alias("hashes")).mapInArrow(
+        comparing(k, spanning), "left_id long, right_id long, distance int")
 
 
 def edit_distance_join(
@@ -126,42 +167,27 @@ def edit_distance_join(
     """All unordered pairs of rows (``left_id < right_id``) whose strings are within distance ``k``.
 
     Strings are compared as stored; identical strings under different ids
-    pair at distance 0; null strings never pair.
+    pair at distance 0; null strings never pair. Each different text is compared
+    once, however many rows hold it.
     """
-    base = rows.filter(F.col(col).isNotNull()).select(F.col(key).alias("id"), F.col(col).alias("s"))
-    # Each string expands into many substrings: spread before expanding.
-    with_len = spread(base).withColumn("n", F.length("s"))
-    # Index side: every segment of every string, keyed by its length.
-    index = (
-        with_len.select("id", "n", "s", F.explode(_segments(F.col("n"), k)).alias("g"))
-        .select(
-            F.col("n").alias("len"), F.col("g.seg").alias("seg"),
-            F.xxhash64(F.substring(F.col("s"), F.col("g.start"), F.col("g.size"))).alias("h"),
-            F.col("id").alias("index_id"),
-        )
-    )
-    cand = (
-        _salted_join(index, probe_substrings(with_len, k), ["len", "seg", "h"], salts, hot_rows)
-        # Strings of equal length find each other from both sides; one side is enough.
-        .filter(F.col("longer") & (F.col("index_id") != F.col("probe_id")) | (F.col("index_id") < F.col("probe_id")))
-        .select(
-            F.least("index_id", "probe_id").alias("left_id"),
-            F.greatest("index_id", "probe_id").alias("right_id"),
-        )
-        .distinct()
-    )
-    strings_l = base.select(F.col("id").alias("left_id"), F.col("s").alias("ls"))
-    strings_r = base.select(F.col("id").alias("right_id"), F.col("s").alias("rs"))
-    # Candidate ids are few bytes, so adaptive execution folds their shuffle
-    # into one or two partitions; verification is CPU-bound, so it gets an
-    # explicit round-robin repartition, whose task count is kept as given.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    pairs = cand.join(strings_l, "left_id").join(strings_r, "right_id").repartition(tasks)
-    # The distance is generated (not projected and then filtered) so that the
-    # optimizer cannot push the test into the join and compute it twice.
-    within = F.filter(F.array(F.levenshtein(F.col("ls"), F.col("rs"), k)), lambda d: d >= 0)
-    scored = pairs.select("left_id", "right_id", F.explode(within).alias("distance"))
-    return scored.select("left_id", "right_id", F.col("distance").cast("int"))
+    spark = rows.sparkSession
+    base = rows.filter(F.col(col).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(col).alias("s"))
+    path = scratch_path(spark, "texts")
+    base.groupBy("s").agg(F.count(F.lit(1)).alias("copies")).withColumn("text_id", F.monotonically_increasing_id()).write.parquet(path)
+    texts = spark.read.parquet(path)
+    # The ids of a text's rows, in parts of about a thousand.
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("copies") / 1000))
+    holders = base.join(texts, "s").groupBy("text_id", part.alias("part")).agg(F.collect_list("id").alias("ids"))
+    copies = texts.filter("copies > 1").select(F.col("text_id").alias("left_id"), F.col("text_id").alias("right_id"), F.lit(0).alias("distance"))
+    pairs = near_texts(texts, k, "text_id", "s", salts=salts, hot_rows=hot_rows).unionByName(copies)
+    for side in ("left", "right"):
+        pairs = pairs.join(holders.select(F.col("text_id").alias(f"{side}_id"), F.col("ids").alias(f"{side}_ids")), f"{side}_id")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    each = pairs.repartition(tasks).select(
+        (F.col("left_id") == F.col("right_id")).alias("same"), "distance", "right_ids", F.explode("left_ids").alias("a")
+    ).select("same", "distance", "a", F.explode("right_ids").alias("b"))
+    return each.filter((F.col("a") < F.col("b")) | ~F.col("same") & (F.col("a") > F.col("b"))).select(
+        F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"), "distance")
 
 
 def duplicate_groups(rows: DataFrame, key: str = "seq_id", col: str = "seq") -> DataFrame:
