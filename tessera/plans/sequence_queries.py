@@ -41,7 +41,7 @@ def sequence_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of near copies. Only different texts are compared; a copy belongs where its text does."""
     seqs = _sequences(spark, data_dir).filter(F.col("seq").isNotNull()).select("seq_id", "seq")
     texts = seqs.groupBy("seq").agg(F.min("seq_id").alias("first_id"))
-    edges = ed.edit_distance_join(texts, k=3, key="first_id")
+    edges = ed.near_texts(texts, k=3, key="first_id", col="seq", spanning=True)
     family = components.connected_components(texts, edges, node="first_id", src="left_id", dst="right_id")
     # A family's smallest id is the first id of one of its texts, so the component already has its name.
     member = seqs.join(texts.join(family, "first_id"), "seq").select("seq_id", F.col("comp").alias("family_id"))
