@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.edit_distance import edit_distance_join
+from tessera.operators.edit_distance import near_texts
 from tessera.session import discard, scratch_path
 
 
@@ -66,7 +66,7 @@ def sequence_library(rows: DataFrame, target: str, k: int = 3, key: str = "seq_i
     distinct = spark.read.parquet(texts_path)
     # Each text's place in the order: longer ones first, then by text.
     place = distinct.select("node", F.struct((-F.length("text")).alias("size"), "text").alias("place"))
-    near = edit_distance_join(distinct, k, "node", "text")
+    near = near_texts(distinct, k, "node", "text")
     for side in ("left", "right"):
         near = near.join(place.select(F.col("node").alias(f"{side}_id"), F.col("place").alias(f"{side}_place")), f"{side}_id")
     forward = F.col("left_place") < F.col("right_place")
