@@ -30,7 +30,6 @@ leave it out; nothing already written is rewritten.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +40,14 @@ from tessera.sources.fs import create_marker, exists, list_partition_values
 KEY = ["file_name", "line_no"]
 RECORD_COLUMNS = ["file_name", "line_no", "received_at", *ft.FIELD_NAMES]
 LEDGER_COLUMNS = [*RECORD_COLUMNS, "line", "reason", "status"]
+#: What a line knows of the later delivery that it replaces.
+_REPLACED = T.StructType([
+    T.StructField("old_received_at", T.TimestampNTZType()),
+    T.StructField("old_run", T.LongType()),
+    T.StructField("old_status", T.StringType()),
+    T.StructField("old_dofM", T.StringType()),
+    T.StructField("old_depdelaymins", T.DoubleType()),
+])
 
 
 def earliest_deliveries(feed: DataFrame) -> DataFrame:
@@ -164,9 +171,6 @@ def next_run(spark: SparkSession, target: str) -> int:
 
 
 def _write_run(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    # An empty result would leave a partition-less file at the folder root.
-    if df.isEmpty():
-        return
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -183,44 +187,38 @@ def load_run(spark: SparkSession, target: str, feed: DataFrame, run: int) -> Dat
     replaced), which incremental aggregates such as per-day counts fold in.
     The change table is read back from the ledger, so it is cheap and stays
     consistent with what was written.
+
+    The batch is compared with earlier runs once. Its lines are written with
+    what they replace, and everything else is derived from these files. A
+    cached comparison would not do: Spark computes it anew after each write
+    to the ledger that it reads.
     """
     batch = classified_lines(feed).withColumn("run", F.lit(run).cast("long"))
     before = ledger(spark, target, before_run=run).select(
-        *KEY,
-        F.col("received_at").alias("old_received_at"),
-        F.col("run").alias("old_run"),
-        F.col("status").alias("old_status"),
-        F.col("dofM").alias("old_dofM"),
-        F.col("depdelaymins").alias("old_depdelaymins"),
+        *KEY, *[F.col(f.name.removeprefix("old_")).alias(f.name) for f in _REPLACED])
+    wins = F.col("old_received_at").isNull() | (F.col("received_at") < F.col("old_received_at"))
+    winners = batch.join(before, on=KEY, how="left").filter(wins).select(
+        *RECORD_COLUMNS,
+        F.when(F.col("status") != ft.ACCEPTED, F.col("line")).alias("line"),
+        "reason", "run", "status", *_REPLACED.names,
     )
-    joined = batch.join(before, on=KEY, how="left").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        earlier = F.col("received_at") < F.col("old_received_at")
-        wins = F.col("old_received_at").isNull() | earlier
-        winners = joined.filter(wins).select(
-            *RECORD_COLUMNS,
-            F.when(F.col("status") != ft.ACCEPTED, F.col("line")).alias("line"),
-            "reason", "run", "status",
-        )
-        _write_run(winners, _lines_path(target), ["run", "status"])
-        displaced = joined.filter(F.col("old_received_at").isNotNull() & earlier)
-        _write_run(
-            displaced.select(*KEY, "old_run", "run"), _superseded_path(target), ["run"]
-        )
-        added = winners.filter(F.col("status") == ft.ACCEPTED).select(
-            F.lit(1).alias("sign"), "dofM", "depdelaymins", F.to_date("received_at").alias("arrived_on")
-        )
-        removed = displaced.filter(F.col("old_status") == ft.ACCEPTED).select(
-            F.lit(-1).alias("sign"),
-            F.col("old_dofM").alias("dofM"),
-            F.col("old_depdelaymins").alias("depdelaymins"),
-            F.to_date("old_received_at").alias("arrived_on"),
-        )
-        changes = _changes(spark, target, run, added, removed)
-        create_marker(spark, f"{_committed_path(target)}/run={run}/done")
-        return changes
-    finally:
-        joined.unpersist()
+    _write_run(winners, _lines_path(target), ["run", "status"])
+    written = _read_partitioned(
+        spark, _lines_path(target), T.StructType([*_ledger_schema(), *_REPLACED])).filter(F.col("run") == run)
+    displaced = written.filter(F.col("old_received_at").isNotNull())
+    _write_run(displaced.select(*KEY, "old_run", "run"), _superseded_path(target), ["run"])
+    added = written.filter(F.col("status") == ft.ACCEPTED).select(
+        F.lit(1).alias("sign"), "dofM", "depdelaymins", F.to_date("received_at").alias("arrived_on")
+    )
+    removed = displaced.filter(F.col("old_status") == ft.ACCEPTED).select(
+        F.lit(-1).alias("sign"),
+        F.col("old_dofM").alias("dofM"),
+        F.col("old_depdelaymins").alias("depdelaymins"),
+        F.to_date("old_received_at").alias("arrived_on"),
+    )
+    changes = _changes(spark, target, run, added, removed)
+    create_marker(spark, f"{_committed_path(target)}/run={run}/done")
+    return changes
 
 
 def _changes(spark: SparkSession, target: str, run: int, added: DataFrame, removed: DataFrame) -> DataFrame:

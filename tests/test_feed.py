@@ -135,6 +135,31 @@ def test_stopped_merge_can_be_repeated(spark, odd_feed, monkeypatch, writes_done
     assert {r.dofM: r.n_flights for r in fi.daily_delay_rate(spark, target).collect()} == {"3": 8}
 
 
+@pytest.fixture
+def many_partitions(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def _parquet_files(folder: str) -> int:
+    return sum(f.endswith(".parquet") for _, _, files in os.walk(folder) for f in files)
+
+
+def test_ledger_files_do_not_follow_shuffle_partitions(spark, many_partitions):
+    target = tempfile.mkdtemp(prefix="files-", dir=spark.conf.get("spark.checkpoint.dir"))
+    # Made-up lines for the test; the second batch delivers half of them earlier.
+    feed = spark.range(2000).select(
+        F.lit("a.csv").alias("file_name"), F.col("id").cast("int").alias("line_no"),
+        F.lit(_t(5)).cast("timestamp_ntz").alias("received_at"), F.lit(GOOD).alias("line"))
+    fi.merge(spark, target, feed)
+    fi.merge(spark, target, feed.filter("line_no < 1000").withColumn("received_at", F.lit(_t(4)).cast("timestamp_ntz")))
+    assert fi.records(spark, target).groupBy("received_at").count().count() == 2
+    assert fi.records(spark, target).count() == 2000
+    assert _parquet_files(f"{target}/lines") <= 16
+
+
 def _land(df, folder: str, pieces: list) -> None:
     for cond in pieces:
         df.filter(cond).write.mode("append").parquet(folder)
