@@ -53,8 +53,7 @@ def start_carrier_delay_share(
     )
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        # One action only: each would update the state of every partition again.
         (
             batch.withColumn("run", F.lit(int(batch_id)).cast("long"))
             .write.mode("overwrite")

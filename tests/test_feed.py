@@ -201,6 +201,17 @@ def test_carrier_share_stream_restart(spark):
     assert_rows_close(dss.shares(spark, out).collect(), expected)
 
 
+@pytest.mark.parametrize("delay, expected", [(5.0, {"A": 50.0, "B": 50.0}), (0.0, {})])
+def test_carrier_share_updates_state_once(spark, tmp_path, delay, expected):
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
+    flights = spark.createDataFrame([("A", delay), ("B", delay)], "carrier string, depdelaymins double")
+    flights.coalesce(1).write.parquet(landing)
+    query = dss.start_carrier_delay_share(spark, landing, flights.schema, out, ckpt)
+    query.awaitTermination()
+    assert sum(o["numRowsUpdated"] for p in query.recentProgress for o in p["stateOperators"]) == len(expected)
+    assert {r.carrier: r.share_pct for r in dss.shares(spark, out).collect()} == expected
+
+
 def test_report_sections(spark):
     data = scale_dir("sf0.01")
     lines = report.report_lines(spark.read.parquet(f"{data}/flights.parquet")).collect()
