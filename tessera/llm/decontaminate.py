@@ -3,14 +3,15 @@
 1. Benchmark texts are cut into word windows, each distinct window once.
 2. One scan counts how often the benchmark's terms occur in the documents.
 3. A second scan stores postings (term, document, position, and the words around it) of the terms
-   that are among the two rarest of some window. Common words get no postings: every window is
-   found from its rare ones.
+   that are among the two rarest of some window, where both stand at their distance. Common words get
+   no postings: every window is found from its rare ones.
 4. The posting lists of a window's rarest terms are intersected after subtracting each term's offset
    in the window. What is left is compared with the whole phrase: a match is exact, or it is a
    proximity match, where the rare terms stand at their distance but other words differ.
 
-Tasks know the wanted terms from a bit map of fixed size, so nothing that is sent to them grows with
-the benchmark. A term that shares its bit with a wanted one only costs a posting that joins nothing.
+Tasks know the wanted terms, and the wanted pairs of them, from bit maps of fixed size, so nothing that is
+sent to them grows with the benchmark. A pair that shares its bit with a wanted one only costs postings that
+join nothing.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.selection import select_documents
-from tessera.llm.words import PUNCTUATION, lower, split_words, text_slices
+from tessera.llm.words import PUNCTUATION, lower, mix, split_words, text_slices
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
-#: Bits in the map of wanted terms; it is sent to every task as half a megabyte.
+#: Bits in a map of wanted terms or pairs; it is sent to every task as half a megabyte.
 _MAP_BITS = 1 << 22
 #: Rarest terms of a window whose posting lists are intersected: a first and a second one.
 _PROBES = 2
@@ -65,7 +66,29 @@ def _bit_map(terms: DataFrame) -> np.ndarray:
 
 
 def _wanted(packed: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    return np.unpackbits(packed).astype(bool)[(ids & np.uint64(_MAP_BITS - 1)).astype(np.int64)]
+    bit = (ids & np.uint64(_MAP_BITS - 1)).astype(np.int64)
+    return (packed[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _pair_ids(left: np.ndarray, right: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """Ids of two terms in the order of the text and their distance; a term alone is a pair with itself at 0."""
+    return mix(mix(left, right), distance.astype(np.uint64))
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        left, right, distance = (c.to_numpy() for c in batch.columns)
+        yield pa.RecordBatch.from_pydict({"term": _pair_ids(left.view(np.uint64), right.view(np.uint64), distance).view(np.int64)})
+
+
+def _paired(packed: np.ndarray, ids: np.ndarray, hits: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Those of the places ``hits`` that have a wanted partner before ``ends``, their texts' last words, and the partners."""
+    kept = np.zeros(len(ids), dtype=bool)
+    for step in range(size):
+        at = hits[hits + step < ends]
+        at = at[_wanted(packed, _pair_ids(ids[at], ids[at + step], np.full(len(at), step)))]
+        kept[at] = kept[at + step] = True
+    return np.flatnonzero(kept)
 
 
 def _count_terms(packed: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -81,7 +104,7 @@ def _count_terms(packed: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return rows
 
 
-def _post(packed: np.ndarray, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _post(packed: np.ndarray, pairs: np.ndarray, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A row with the number of words for each document, and a row for each posting."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,6 +114,8 @@ def _post(packed: np.ndarray, size: int) -> Callable[[Iterator[pa.RecordBatch]],
                 data = lower(texts.data)
                 words = split_words(data, texts.borders, PUNCTUATION)
                 hits = np.flatnonzero(_wanted(packed, words.ids))
+                ends = words.borders[np.searchsorted(words.borders, hits, side="right")]
+                hits = _paired(pairs, words.ids, hits, ends, size)
                 row = np.searchsorted(words.borders, hits, side="right") - 1
                 low = np.maximum(hits - size + 1, words.borders[row])
                 high = np.minimum(hits + size, words.borders[row + 1])
@@ -139,7 +164,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
         F.col("probe") <= _PROBES).write.parquet(where["probes"])
     probes = spark.read.parquet(where["probes"])
 
-    docs.mapInArrow(_post(_bit_map(probes), size),
+    ends = [f(F.struct("offset", "term")) for f in (F.min, F.max)]
+    pairs = probes.groupBy("window").agg(ends[0].alias("a"), ends[1].alias("b")).select(
+        F.col("a.term").alias("left"), F.col("b.term").alias("right"), (F.col("b.offset") - F.col("a.offset")).alias("distance"))
+    docs.mapInArrow(_post(_bit_map(probes), _bit_map(pairs.mapInArrow(_pairs, "term long")), size),
                     "doc_id long, n_words long, term long, at long, before long, around string"
                     ).write.parquet(where["postings"])
     postings = spark.read.parquet(where["postings"])

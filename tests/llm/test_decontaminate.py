@@ -53,3 +53,12 @@ def test_proximity_and_odd_tables(spark, documents):
     assert sorted(str(r.doc_id) for r in without_benchmark(docs, benchmark).collect()) == ["1", "4", "5", "None"]
     assert without_benchmark(docs, benchmark.limit(0)).count() == 7
     assert contamination(documents([]), benchmark).count() == 0
+
+
+def test_rare_words_apart_get_no_postings(spark, documents):
+    """Invented texts: each has the rare words of the only window, but just one has them at their distance."""
+    benchmark = spark.createDataFrame([(1, "a b c rare1 d e f rare2 g h")], "item_id long, text string")
+    docs = documents([(i, "h g f e d c b a " * 2 + "rare2 " + "x " * i + "rare1") for i in range(50)] + [(50, "a b c rare1 d x f rare2 g h")])
+    matches, words = benchmark_matches(docs, benchmark)
+    assert [(r.doc_id, r.exact) for r in matches.collect()] == [(50, False)] and words.count() == 51
+    assert spark.read.parquet(*words.inputFiles()).filter("term is not null").count() == 2
