@@ -9,13 +9,15 @@
    Only pairs that may reach the threshold are confirmed, on their full sets.
 
 Pairs of a band are never listed in full. Each set is first compared with one member of its bands. Bands whose
-members are then all connected have nothing more to tell. In the others, sets outside the largest component are compared
-with the rest by their sketches, within tasks of bounded memory.
+members are then all connected have nothing more to tell. In the others, full sets outside the largest component are
+compared with the rest, within tasks of bounded memory. A task only reports links that connect components, so what it
+returns grows with the number of sets, not with that of their pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +32,16 @@ from tessera.sources.tables import read_table
 
 REGISTERS, BAND = 252, 6
 _BITS, _MANTISSA = 52, 10
-#: An odd number that mixes the bits of a register, of which the upper eight make its short form.
-_SPREAD = 40503
 #: How far an estimate may be below the threshold: six standard deviations of it.
 _MARGIN = 0.2
 #: Sets with fewer shingles are always confirmed: their estimates vary more.
 _SMALL = 64
 #: Rounds in which each set is compared with one other.
 _SINGLE_ROUNDS = 2
-#: Sets of a band that a task holds, and sets that stream past them.
-_HELD, _PASSING = 2_000, 20_000
+#: Sets of a band that a task holds, their shingles, and sets that stream past them.
+_HELD, _HELD_SHINGLES, _PASSING = 2_000, 2_000_000, 20_000
+#: Sets compared at once, and in how many of them a shingle is frequent.
+_BLOCK, _FREQUENT = 500, 16
 #: Tasks among which the partners of one set are dealt, at most.
 _SLOTS = 1024
 
@@ -108,22 +110,22 @@ def _sets(n: int) -> _Stream:
                 ids, borders = shingle_sets(texts, n)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(texts.first_row, len(texts)), "n_shingles": np.diff(borders),
-                    "node": _binary(set_digests(ids, borders)), "sketch": _binary(registers := sketches(ids, borders)),
-                    "short": _binary((registers * np.uint16(_SPREAD) >> np.uint16(8)).astype(np.uint8))})
+                    "node": _binary(set_digests(ids, borders)), "sketch": _binary(sketches(ids, borders))})
 
     return rows
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``band, node`` for every band of a sketch."""
+    """Rows ``band, node, n_shingles`` for every band of a sketch."""
     count = REGISTERS // BAND
     for batch in batches:
         registers = _matrix(batch["sketch"], np.uint16, REGISTERS).astype(np.uint64).reshape(-1, count, BAND)
         keys = np.broadcast_to(np.arange(count, dtype=np.uint64), registers.shape[:2])
         for k in range(BAND):
             keys = mix(keys, registers[:, :, k])
+        rows = pa.array(np.repeat(np.arange(len(registers)), count))
         yield pa.RecordBatch.from_pydict({
-            "band": keys.ravel().view(np.int64), "node": batch["node"].take(pa.array(np.repeat(np.arange(len(registers)), count)))})
+            "band": keys.ravel().view(np.int64), "node": batch["node"].take(rows), "n_shingles": batch["n_shingles"].take(rows)})
 
 
 def _likely(percent: int) -> _Stream:
@@ -181,7 +183,8 @@ def _compare(pairs: DataFrame, values: DataFrame, test: _Stream) -> DataFrame:
 def _components(members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` with the component of each node, in bands that still join several components."""
     roots = component_roots(links, "node", "other").withColumnRenamed("id", "node")
-    placed = members.join(roots, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    placed = members.join(roots, "node", "left").select(
+        "band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     several = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     return placed.join(several.select("band"), "band", "left_semi")
 
@@ -195,69 +198,148 @@ def _one_partner(members: DataFrame, turn: int) -> DataFrame:
         "node").agg(F.min("other").alias("other")).select(F.col("other.node").alias("node"), F.col("node").alias("other"))
 
 
-def _unlike_components(percent: int) -> _Stream:
-    """Pairs of different components in a band whose estimate allows a link.
+@dataclass
+class _Sets:
+    """Shingles of some sets, where each set begins (plus the end), and their nodes and components."""
 
-    A group's ``held`` rows come first and stay in memory; the others stream past them.
+    ids: np.ndarray
+    borders: np.ndarray
+    nodes: list[bytes]
+    components: list[bytes]
+
+
+class _Held:
+    """Sets whose intersections with many others are counted at once.
+
+    Places of rare shingles are looked up; frequent ones, which near copies share, are counted by a matrix product.
     """
 
+    def __init__(self, sets: _Sets):
+        self.sets = sets
+        self._known, code, self._counts = np.unique(sets.ids, return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(sets.nodes)), np.diff(sets.borders))
+        self._owner = owner[np.argsort(code, kind="stable")]
+        self._first = np.cumsum(self._counts) - self._counts
+        self._frequent = self._counts > _FREQUENT
+        self._column = np.cumsum(self._frequent) - 1
+        self._matrix = self._cells(owner, code, len(sets.nodes))
+
+    def _cells(self, row: np.ndarray, code: np.ndarray, n: int) -> np.ndarray:
+        out = np.zeros((n, np.count_nonzero(self._frequent)), dtype=np.float32)
+        frequent = self._frequent[code]
+        out[row[frequent], self._column[code[frequent]]] = 1
+        return out
+
+    def common(self, other: _Sets) -> np.ndarray:
+        """How many shingles each of the other sets (rows) has in common with each held one."""
+        held, n = len(self.sets.nodes), len(other.nodes)
+        code = np.minimum(np.searchsorted(self._known, other.ids), len(self._known) - 1)
+        found = self._known[code] == other.ids
+        row, code = np.repeat(np.arange(n), np.diff(other.borders))[found], code[found]
+        rare = ~self._frequent[code]
+        times, first = self._counts[code[rare]], self._first[code[rare]]
+        ends = np.cumsum(times)
+        at = np.arange(times.sum()) + np.repeat(first - ends + times, times)
+        both = np.bincount(np.repeat(row[rare], times) * held + self._owner[at], minlength=n * held).reshape(n, held)
+        if self._matrix.shape[1]:
+            both += (self._cells(row, code, n) @ self._matrix.T).astype(np.int64)
+        return both
+
+
+class _Group:
+    """Sets of one band that a task holds, and the components that its links have connected so far."""
+
+    def __init__(self, percent: int):
+        self._percent = percent
+        self._held: list[_Held] = []
+        self._numbers: dict[bytes, int] = {}
+        self._above: list[int] = []
+
+    def _root(self, number: int) -> int:
+        while self._above[number] != number:
+            self._above[number] = number = self._above[self._above[number]]
+        return number
+
+    def _roots(self, sets: _Sets) -> np.ndarray:
+        for component in sets.components:
+            if component not in self._numbers:
+                self._numbers[component] = len(self._above)
+                self._above.append(len(self._above))
+        return np.array([self._root(self._numbers[c]) for c in sets.components])
+
+    def hold(self, sets: _Sets) -> None:
+        self._held.append(_Held(sets))
+
+    def connect(self, sets: _Sets) -> Iterator[tuple[bytes, bytes]]:
+        """Links of ``sets`` with held ones that connect components; one for each two components at most."""
+        sizes = np.diff(sets.borders)
+        for held in self._held:
+            roots, others = self._roots(sets), self._roots(held.sets)
+            if (roots == roots[0]).all() and (others == roots[0]).all():
+                continue
+            both = held.common(sets)
+            links = 100 * both >= self._percent * (sizes[:, None] + np.diff(held.sets.borders) - both)
+            row, column = np.nonzero(links & (roots[:, None] != others))
+            for k in np.unique(roots[row] * len(self._above) + others[column], return_index=True)[1]:
+                a, b = self._root(roots[row[k]]), self._root(others[column[k]])
+                if a != b:
+                    self._above[a] = b
+                    yield sets.nodes[row[k]], held.sets.nodes[column[k]]
+
+
+def _connecting(n: int, percent: int) -> _Stream:
+    """Links between components of a band. A group's ``held`` rows come first and stay in memory; the others stream past them."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, held = None, []
+        now, group = None, _Group(percent)
         for batch in batches:
-            keys = np.column_stack([batch[c].to_numpy() for c in ("band", "chunk", "slot")])
-            own = batch["held"].to_numpy(zero_copy_only=False)
-            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1) | (own[1:] != own[:-1])) + 1
+            keys = np.column_stack([batch[c].to_numpy(zero_copy_only=False) for c in ("band", "chunk", "slot", "held")])
+            nodes, components = batch["node"].to_pylist(), batch["component"].to_pylist()
             found: list[tuple[bytes, bytes]] = []
-            for start, stop in zip([0, *cuts], [*cuts, len(own)]):
-                part = batch.slice(start, stop - start)
-                if own[start]:
-                    held = [*held, part] if now == tuple(keys[start]) else [part]
-                    now = tuple(keys[start])
-                    continue
-                for other in held:
-                    found += _close_pairs(percent, other, part)
+            for texts in text_slices(batch["text"]):
+                ids, borders = shingle_sets(texts, n)
+                own = keys[texts.first_row : texts.first_row + len(texts)]
+                changes = np.flatnonzero((own[1:] != own[:-1]).any(axis=1)) + 1
+                cuts = np.union1d(np.append(changes, len(own)), np.arange(0, len(own), _BLOCK)).tolist()
+                for start, stop in zip(cuts, cuts[1:]):
+                    rows = slice(texts.first_row + start, texts.first_row + stop)
+                    sets = _Sets(ids[borders[start] : borders[stop]], borders[start : stop + 1] - borders[start], nodes[rows], components[rows])
+                    *key, held = own[start].tolist()
+                    if key != now:
+                        now, group = key, _Group(percent)
+                    if held:
+                        group.hold(sets)
+                    if not held or key[2] == 0:
+                        found += group.connect(sets)
             if found:
-                nodes, others = zip(*set(found))
-                yield pa.RecordBatch.from_pydict({"node": pa.array(nodes, pa.binary()), "other": pa.array(others, pa.binary())})
+                ends, others = zip(*found)
+                yield pa.RecordBatch.from_pydict({"node": pa.array(ends, pa.binary()), "other": pa.array(others, pa.binary())})
 
     return rows
 
 
-def _close_pairs(percent: int, held: pa.RecordBatch, passing: pa.RecordBatch) -> Iterator[tuple[bytes, bytes]]:
-    """Pairs of a held and a passing set that may link; of two held ones only in one order."""
-    short, other = (_matrix(b["short"], np.uint8, REGISTERS) for b in (held, passing))
-    sizes, components = passing["n_shingles"].to_numpy(), np.array(passing["component"].to_pylist(), dtype=object)
-    nodes, once = np.array(passing["node"].to_pylist(), dtype=object), passing["both"].to_numpy(zero_copy_only=False)
-    chance = 1 / 256
-    least = REGISTERS * (chance + (percent / 100 - _MARGIN) * (1 - chance))
-    for k, (node, component, size) in enumerate(zip(*(held[c].to_pylist() for c in ("node", "component", "n_shingles")))):
-        fits = np.flatnonzero((100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)))
-        agree = np.count_nonzero(other[fits] == short[k], axis=1)
-        fits = fits[(agree >= least) | (np.minimum(sizes[fits], size) < _SMALL)]
-        fits = fits[(components[fits] != component) & (~once[fits] | (nodes[fits] > node))]
-        yield from ((node, n) for n in nodes[fits])
-
-
-def _all_partners(members: DataFrame, values: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that agree in a band and may link.
+def _all_partners(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links that connect the components of each band.
 
-    Sets outside a band's largest component are held, a bounded number in a task, and all of the band's sets stream
-    past them. Sketches are compared there, eight bits of each register; only pairs that may link are written.
+    Sets outside a band's largest component are dealt into chunks that a task can hold, and compared with each other
+    there. Sets of the largest component stream past every chunk, the others past the chunks before their own.
     """
-    counts = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    bands = counts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).select(
-        "band", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / _HELD).alias("chunks"),
-        F.ceil(F.col("n") / _PASSING).alias("slots"))
-    placed = members.join(bands, "band").withColumn("both", F.col("component") != F.col("main"))
-    dealt = F.xxhash64("node")
-    passing = placed.withColumn("slot", F.pmod(dealt, "slots")).withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).withColumn("held", F.lit(False))
-    held = placed.filter("both").withColumn("chunk", F.pmod(dealt, "chunks")).withColumn(
-        "slot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1))).withColumn("held", F.lit(True))
-    columns = ["band", "chunk", "slot", "held", "both", "node", "component"]
-    return held.select(columns).unionByName(passing.select(columns)).join(values.select("node", "n_shingles", "short"), "node").repartition(
+    counts = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
+    main = F.max(F.struct("n", "component", "size"))
+    bands = counts.groupBy("band").agg(main.alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size")).select(
+        "band", F.col("main.component").alias("main"), F.ceil(F.col("n") / _PASSING).alias("slots"),
+        F.ceil(F.greatest((F.col("n") - F.col("main.n")) / _HELD, (F.col("size") - F.col("main.size")) / _HELD_SHINGLES)).alias("chunks"))
+    dealt, zero = F.xxhash64("node"), F.lit(0).cast("long")
+    placed = members.join(bands, "band").withColumn("outside", F.col("component") != F.col("main")).withColumn(
+        "own", F.when(F.col("outside"), F.pmod(dealt, "chunks")).otherwise(F.col("chunks")))
+    passing = placed.filter("own > 0").withColumn("slot", F.pmod(dealt, "slots")).withColumn(
+        "chunk", F.explode(F.sequence(zero, F.col("own") - 1))).withColumn("held", F.lit(False))
+    held = placed.filter("outside").withColumn("chunk", F.col("own")).withColumn(
+        "slot", F.explode(F.sequence(zero, F.col("slots") - 1))).withColumn("held", F.lit(True))
+    columns = ["band", "chunk", "slot", "held", "node", "component"]
+    return held.select(columns).unionByName(passing.select(columns)).join(texts, "node").repartition(
         "band", "chunk", "slot").sortWithinPartitions("band", "chunk", "slot", F.desc("held")).mapInArrow(
-        _unlike_components(percent), "node binary, other binary").distinct()
+        _connecting(n, percent), "node binary, other binary")
 
 
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -278,28 +360,28 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    sets = stored("sets", docs.mapInArrow(_sets(n), "doc_id long, n_shingles long, node binary, sketch binary, short binary"))
+    sets = stored("sets", docs.mapInArrow(_sets(n), "doc_id long, n_shingles long, node binary, sketch binary"))
     nodes = stored("distinct-sets", sets.filter("n_shingles > 0").groupBy("node").agg(
-        F.min(F.struct("doc_id", "n_shingles", "sketch", "short")).alias("s")).select("node", "s.*"))
-    bands = nodes.select("node", "sketch").mapInArrow(_bands, "band long, node binary")
+        F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("s")).select("node", "s.*"))
+    bands = nodes.select("node", "n_shingles", "sketch").mapInArrow(_bands, "band long, node binary, n_shingles long")
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
     members = stored("bands", bands.join(shared, "band"))
     wanted = members.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
     texts = stored("candidate-texts", docs.join(wanted, "doc_id").select("node", "text"))
-    values = nodes.select("node", "n_shingles", "sketch", "short")
+    values = nodes.select("node", "n_shingles", "sketch")
 
     links_path = scratch_path(spark, "links")
     schema = "node binary, other binary"
     spark.createDataFrame([], schema).write.parquet(links_path)
     for turn in range(_SINGLE_ROUNDS + 1):
-        members = stored("open-bands", _components(members.select("band", "node"), spark.read.schema(schema).parquet(links_path)))
+        members = stored("open-bands", _components(members.select("band", "node", "n_shingles"), spark.read.schema(schema).parquet(links_path)))
         if members.isEmpty():
             break
         if turn < _SINGLE_ROUNDS:
-            likely = _compare(_one_partner(members, turn), values.drop("short"), _likely(percent))
+            found = _compare(_compare(_one_partner(members, turn), values, _likely(percent)), texts, _linked(n, percent))
         else:
-            likely = _all_partners(members, values, percent)
-        _compare(likely, texts, _linked(n, percent)).write.mode("append").parquet(links_path)
+            found = _all_partners(members, texts, n, percent)
+        found.write.mode("append").parquet(links_path)
 
     roots = component_roots(spark.read.schema(schema).parquet(links_path), "node", "other").withColumnRenamed("id", "node")
     placed = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))

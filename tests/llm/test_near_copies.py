@@ -32,6 +32,17 @@ def test_chains_and_a_passage_that_all_share(documents):
     assert got == brute(docs, 3, 85)
 
 
+def test_a_group_reports_only_links_that_connect(spark):
+    """Invented texts: 300 near copies that all link, each in a component of its own, and 300 others that don't."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(1, f"{i:03}".encode(), 200, f"{i:03}".encode(), " ".join([*base, f"x{i}"])) for i in range(300)]
+    rows += [(1, f"{i:03}".encode(), 200, f"{i:03}".encode(), " ".join([*base[:100], *(f"y{rng.random()}" for _ in range(100))])) for i in range(300, 600)]
+    table = spark.createDataFrame(rows, "band long, node binary, n_shingles long, component binary, text string")
+    links = nc._all_partners(table.drop("text"), table.select("node", "text"), 3, 85).collect()
+    assert len(links) == 299 and {int(x) for r in links for x in r} == set(range(300))
+
+
 def test_empty_null_and_repeated_rows(documents):
     assert nc.near_copies(documents([])).collect() == []
     text = " ".join(f"w{i}" for i in range(100))
