@@ -36,6 +36,20 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     return looked_up.filter(listed).select(docs["*"]), looked_up.filter(~listed).select(docs["*"])
 
 
+def listed_parts(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` whose ``doc_id`` surely is in ``ids``, and those for which a join has to tell; columns as they came.
+
+    Ids that :func:`split_by_ids` takes for listed by chance are found among the ids alone and get a map of their own.
+    What this second map doesn't hold is surely listed, so few texts are in doubt. ``ids`` has one column.
+    """
+    path = scratch_path(docs.sparkSession, "ids-by-chance")
+    maybe, _ = split_by_ids(docs, ids)
+    split_by_ids(docs.select("doc_id"), ids)[0].distinct().join(
+        ids.toDF("doc_id"), "doc_id", "left_anti").write.parquet(path)
+    doubtful, listed = split_by_ids(maybe, docs.sparkSession.read.parquet(path))
+    return listed, doubtful
+
+
 def select_documents(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` is (``keep``) or is not in ``ids``; columns as they came.
 

@@ -13,6 +13,7 @@ words are worth on texts that did not contribute them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.selection import select_documents, split_by_ids
+from tessera.llm.selection import listed_parts, select_documents
 from tessera.llm.words import PUNCTUATION, lower, mix, span_ids, split_words, text_slices
 from tessera.session import discard, scratch_path
 from tessera.sources.tables import read_table
@@ -118,7 +119,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of each fold and label that have a term."""
     for batch in batches:
         group = batch.column(2).to_numpy() * 2 + batch.column(3).to_numpy().astype(np.int64)
-        for texts in text_slices(batch.column(1), 8 << 20):
+        for texts in text_slices(batch.column(1), 4 << 20):
             doc, ids = _terms(texts.data, texts.borders)
             group_of = group[texts.first_row + doc]
             order = np.lexsort((group_of, ids))
@@ -164,17 +165,15 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     texts = np.zeros((_FOLDS, 2))
     for r in labelled.groupBy("fold", "label").count().collect():
         texts[r.fold, int(r.label)] = r["count"]
-    counts = labelled.mapInArrow(_count_terms, "term long, group long, n long").groupBy("term", "group").agg(F.sum("n").alias("n"))
-    toxic = F.sum(F.when(F.col("group") % 2 == 1, F.col("n")).otherwise(0))
-    share = toxic / F.sum("n")
-    chosen = counts.groupBy("term").agg(
-        toxic.alias("toxic"), share.alias("share"), F.map_from_entries(F.collect_list(F.struct("group", "n"))).alias("n")
-    ).filter((F.col("toxic") >= LEARNED_TEXTS) & (F.col("share") > 2 * texts[:, 1].sum() / max(texts.sum(), 1)))
+    groups = range(2 * _FOLDS)
+    n = [F.sum(F.when(F.col("group") == g, F.col("n")).otherwise(0)) for g in groups]
+    toxic, total = (sum((F.col("n")[g] for g in groups[start::step]), F.lit(0)) for start, step in ((1, 2), (0, 1)))
+    # One row for each term, so that terms are shuffled once.
+    counts = labelled.mapInArrow(_count_terms, "term long, group long, n long").groupBy("term").agg(F.array(n).alias("n"))
+    chosen = counts.select("term", "n", toxic.alias("toxic"), (toxic / total).alias("share")).filter(
+        (F.col("toxic") >= LEARNED_TEXTS) & (F.col("share") > 2 * texts[:, 1].sum() / max(texts.sum(), 1)))
     rows = chosen.orderBy(F.desc(F.col("share") * F.log1p("toxic")), "term").limit(LEARNED_TERMS).collect()
-    table = np.zeros((len(rows), _FOLDS, 2))
-    for k, r in enumerate(rows):
-        for group, n in r.n.items():
-            table[k, group // 2, group % 2] = n
+    table = np.array([r.n for r in rows], dtype=float).reshape(len(rows), _FOLDS, 2)
     return Lexicon(np.array([r.term for r in rows], dtype=np.int64).view(np.uint64), table, texts)
 
 
@@ -252,20 +251,31 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     known.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label")).write.parquet(usable)
     known = spark.read.parquet(usable)
 
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    fold = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(_FOLDS)).alias("fold")
+
     def with_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(labels, "doc_id").select(
-            "doc_id", "text", F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(_FOLDS)).alias("fold"), "label")
+        return docs.join(labels, "doc_id").select("doc_id", "text", fold, "label")
+
+    def all_texts() -> DataFrame:
+        """Labelled texts, of which only those are shuffled that maps of ids leave in doubt."""
+        parts = []
+        for label in (0.0, 1.0):
+            ids = known.filter(F.col("label") == label)
+            listed, doubtful = listed_parts(docs, ids.select("doc_id"))
+            parts += [listed.select("doc_id", "text", fold, F.lit(label).alias("label")), with_texts(doubtful, ids)]
+        return reduce(DataFrame.unionAll, parts)
 
     # The training rows have a fixed bound, so they can go to every task.
     with_texts(docs, F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))).write.parquet(labelled_texts)
     texts = spark.read.parquet(labelled_texts)
-    lexicon = learn_lexicon(texts if known.count() <= TRAINING_ROWS else with_texts(split_by_ids(docs, known.select("doc_id"))[0], known))
+    lexicon = learn_lexicon(texts if known.count() <= TRAINING_ROWS else all_texts())
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
     assemble(toxicity_features(texts, lexicon)).select("doc_id", "features").join(
         texts.select("doc_id", "fold", "label").distinct(), "doc_id").repartition(4).write.parquet(path)
     labelled = spark.read.parquet(path)
     discard(spark, labelled_texts)
-    rows = assemble(toxicity_features(docs.select("doc_id", "text"), lexicon)).select("doc_id", "features")
+    rows = assemble(toxicity_features(docs, lexicon)).select("doc_id", "features")
     kinds = [r.label for r in labelled.filter("fold > 0").select("label").distinct().collect()]
     if len(kinds) < 2:
         score = F.lit(kinds[0] if kinds else 0.0)

@@ -17,3 +17,13 @@ def test_selects_whole_rows(documents, monkeypatch, bits):
     left = [r.doc_id for r in dropped.collect()]
     assert left.count(None) == 1 and sorted(i for i in left if i is not None) == [i for i in range(3000) if i % 7]
     assert select_documents(table, ids.limit(0), keep=False).count() == table.count()
+
+
+def test_few_listed_texts_are_left_in_doubt(spark, documents, monkeypatch):
+    """A small map of ids, so that it holds some by chance."""
+    monkeypatch.setattr(selection, "_MAP_BITS", 4096)
+    docs = documents([(i, f"text {i}") for i in range(1000)] + [(7, "again"), (None, "x")])
+    listed, doubtful = selection.listed_parts(docs, spark.range(300).toDF("doc_id"))
+    sure, unsure = ([r.doc_id for r in part.collect()] for part in (listed, doubtful))
+    assert all(i < 300 for i in sure) and len(unsure) < 150 and any(i >= 300 for i in unsure)
+    assert sorted(sure + [i for i in unsure if i < 300]) == sorted([*range(300), 7])
