@@ -65,9 +65,12 @@ class Encoder:
 
 
 class _Pieces(dict):
-    """Ids of pieces that follow a space; remembers up to ``limit`` short ones."""
+    """Ids of pieces that follow a space; remembers up to ``limit`` short ones, then starts anew.
 
-    limit = 1 << 20
+    Frequent pieces are soon known again, and memory doesn't grow with the number of different words.
+    """
+
+    limit = 1 << 17
 
     def __init__(self, ids: Callable[[str], bytes]):
         super().__init__()
@@ -75,7 +78,9 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._ids(" " + piece)
-        if len(piece) < 40 and len(self) < self.limit:
+        if len(piece) < 40:
+            if len(self) >= self.limit:
+                self.clear()
             self[piece] = ids
         return ids
 

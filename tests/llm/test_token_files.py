@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tessera.llm.token_files import Encoder, Pack, make_pack, read_document, token_index, write_token_files
+from tessera.llm.token_files import Encoder, Pack, _Pieces, make_pack, read_document, token_index, write_token_files
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -48,3 +48,10 @@ def test_empty_table_repeated_rows_and_wrong_dictionary(documents):
     assert sorted((r.doc_id, r.start) for r in rows) == [(1, 0), (1, 2), (2, 4)]
     with pytest.raises(ValueError, match="another dictionary"):
         Pack(make_pack([1], [b"\0\0\0\0"], b""), b"other")
+
+
+def test_remembered_pieces_stay_few_and_recent():
+    pieces = _Pieces(str.encode)
+    pieces.limit = 100
+    assert [pieces[f"w{i}"] for i in range(1000)] == [f" w{i}".encode() for i in range(1000)]
+    assert len(pieces) <= 100 and "w999" in pieces
