@@ -70,7 +70,7 @@ class _Pieces(dict):
     Frequent pieces are soon known again, and memory doesn't grow with the number of different words.
     """
 
-    limit = 1 << 17
+    limit = 1 << 19
 
     def __init__(self, ids: Callable[[str], bytes]):
         super().__init__()
