@@ -9,6 +9,8 @@ silently turning into a null.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,10 +31,24 @@ INTEGER_FIELDS = ("flnum", "dist")
 REQUIRED_DECIMALS = ("crsdeptime", "crsarrtime")
 OPTIONAL_DECIMALS = ("deptime", "depdelaymins", "arrtime", "arrdelay", "crselapsedtime")
 
-# Optional sign and digits. The end is \z, as $ would also match before a final line break.
-_INTEGER = r"^[+-]?[0-9]+\z"
+# Optional sign and digits. Nothing is given back once matched, so long fields take linear time.
+_INTEGER = "[+-]?+[0-9]++"
 # Optional sign, digits with an optional fraction, or a bare fraction.
-_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+_DECIMAL = "[+-]?+(?:[0-9]++(?:[.][0-9]*+)?+|[.][0-9]++)"
+
+
+def _field_pattern(name: str) -> str:
+    if name in INTEGER_FIELDS:
+        return _INTEGER
+    if name in REQUIRED_DECIMALS:
+        return f" *+{_DECIMAL} *+"
+    if name in OPTIONAL_DECIMALS:
+        return f" *+(?:{_DECIMAL} *+)?+"
+    return "[^,]*+"
+
+
+# A whole line whose fields are well formed. The end is \z, as $ would also match before a final line break.
+_WELL_FORMED = "^" + ",".join(map(_field_pattern, FIELD_NAMES)) + r"(?:,|\z)"
 
 ACCEPTED, REJECTED, HEADER_LINE, BLANK = "accepted", "rejected", "header", "blank"
 
@@ -55,52 +71,40 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     ``status`` is ``header``, ``blank``, ``accepted`` or ``rejected``; ``reason``
     names the first failed check of a rejected line (null otherwise). Typed
     fields are null unless the line is accepted. Everything is a projection,
-    so it runs inside whole-stage code generation.
+    so it runs inside whole-stage code generation. One pattern settles each
+    line, and single fields are checked for rejected lines only: with checks
+    of every field the generated method grows so long that the JVM interprets it.
     """
-    body = _strip_cr(F.col(line))
-    tmp = "_body", "_fields"
-    df = lines.withColumn(tmp[0], body).withColumn(tmp[1], F.split(F.col(tmp[0]), ",", -1))
-    fields = F.col(tmp[1])
-    raw = {name: F.get(fields, i) for i, name in enumerate(FIELD_NAMES)}
-    trimmed = {name: F.trim(raw[name]) for name in REQUIRED_DECIMALS + OPTIONAL_DECIMALS}
-
-    checks: list[tuple[Column, str]] = [(F.size(fields) >= len(FIELDS), "fewer than 17 fields")]
-    for name in INTEGER_FIELDS:
-        ok = raw[name].rlike(_INTEGER) & raw[name].try_cast("int").isNotNull()
-        checks.append((ok, f"{name} is not an integer"))
-    for name in REQUIRED_DECIMALS:
-        checks.append((trimmed[name].rlike(_DECIMAL), f"{name} is not a number"))
-    for name in OPTIONAL_DECIMALS:
-        checks.append(((trimmed[name] == "") | trimmed[name].rlike(_DECIMAL), f"{name} is not a number or empty"))
-
-    reason = F.lit(None).cast("string")
-    for ok, why in reversed(checks):
-        reason = F.when(~F.coalesce(ok, F.lit(False)), F.lit(why)).otherwise(reason)
+    df = lines.withColumn("_body", _strip_cr(F.col(line))).withColumn("_fields", F.split("_body", ",", -1))
+    fields = {name: F.get("_fields", i) for i, name in enumerate(FIELD_NAMES)}
+    in_range = [fields[name].try_cast("int").isNotNull() for name in INTEGER_FIELDS]
     status = (
-        F.when(F.col(tmp[0]) == "", F.lit(BLANK))
-        .when(F.col(tmp[0]) == HEADER, F.lit(HEADER_LINE))
-        .when(reason.isNull(), F.lit(ACCEPTED))
+        F.when(F.col("_body") == "", F.lit(BLANK))
+        .when(F.col("_body") == HEADER, F.lit(HEADER_LINE))
+        .when(reduce(Column.__and__, in_range, F.col("_body").rlike(_WELL_FORMED)), F.lit(ACCEPTED))
         .otherwise(F.lit(REJECTED))
     )
-    df = df.withColumn("status", status)
-    accepted = F.col("status") == ACCEPTED
-    typed = []
-    for name, kind in FIELDS:
-        if kind == "string":
-            value = raw[name]
-        elif kind == "int":
-            value = raw[name].try_cast("int")
-        else:
-            value = F.when(trimmed[name] != "", trimmed[name].try_cast("double"))
-        typed.append(F.when(accepted, value).alias(name))
+    df = df.withColumn("status", status).withColumn("_typed", F.when(F.col("status") == ACCEPTED, F.col("_fields")))
     return df.select(
-        *[c for c in lines.columns],
+        *lines.columns,
         "status",
-        F.when(F.col("status") == REJECTED, reason).alias("reason"),
-        *typed,
+        F.when(F.col("status") == REJECTED, _first_failure(fields)).alias("reason"),
+        *[F.get("_typed", i).try_cast(kind).alias(name) for i, (name, kind) in enumerate(FIELDS)],
     )
 
 
+def _first_failure(fields: dict[str, Column]) -> Column:
+    """Why a line is rejected."""
+    checks = [(F.size("_fields") >= len(FIELDS), "fewer than 17 fields")]
+    for names, problem in ((INTEGER_FIELDS, "an integer"), (REQUIRED_DECIMALS, "a number"), (OPTIONAL_DECIMALS, "a number or empty")):
+        for name in names:
+            ok = fields[name].rlike(rf"^{_field_pattern(name)}\z")
+            if name in INTEGER_FIELDS:
+                ok &= fields[name].try_cast("int").isNotNull()
+            checks.append((ok, f"{name} is not {problem}"))
+    return F.coalesce(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(why)) for ok, why in checks])
+
+
 def read_flight_text(spark: SparkSession, path: str) -> DataFrame:
     """Typed flight records from comma-delimited text files with a header line.
 

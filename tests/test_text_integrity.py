@@ -1,3 +1,5 @@
+import re
+
 from tessera.operators import flight_reports as fr
 from tessera.sources.csv import read_csv_inferred, write_csv
 from tessera.sources.flight_text import classify_lines
@@ -18,6 +20,13 @@ def test_line_breaks_inside_fields_are_rejected(spark):
     assert [r.status for r in got.orderBy("i").collect()] == ["accepted", "rejected", "rejected", "rejected"]
 
 
+def test_classification_is_short_enough_to_compile(spark, capsys):
+    """The JVM interprets generated methods of more than 8,000 bytes, which takes several times as long."""
+    classify_lines(spark.range(1).selectExpr("CAST(id AS STRING) AS line")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_day_part_without_flights_has_share_zero(spark):
     flights = spark.createDataFrame([(900.0, 5.0), (None, None)], "deptime double, depdelaymins double")
     got = {r.day_part: tuple(r)[1:] for r in fr.delay_by_day_part(flights).collect()}
