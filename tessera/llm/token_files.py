@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tessera.llm.words import text_slices
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -36,58 +36,110 @@ TRAINING_DOCS, TRAINING_CHARS, DICTIONARY_BYTES = 1000, 50_000, 64 << 10
 _PACK_DOCS, _PACK_BYTES = 1000, 4 << 20
 _HEADER = struct.Struct("<4sII32s")
 _MAGIC = b"TKP1"
-#: Spaces that do not stand alone between two visible characters.
-_LOOSE_SPACE = re.compile(r"\s |  | \s")
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Bytes of text that are cut into pieces together.
+_SLICE_BYTES = 8 << 20
+#: White space as Python's ``str`` has it: single bytes, and longer characters as numbers.
+_SPACE = np.zeros(256, dtype=bool)
+_SPACE[[c for c in range(128) if chr(c).isspace()]] = True
+_LONG_SPACES = np.array([int.from_bytes(chr(c).encode()) for c in range(128, 0x10000) if chr(c).isspace()])
+
+
+def _lone_spaces(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Where spaces stand between two visible characters of one text."""
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[borders] = True
+    at = np.flatnonzero(data == 0x20)
+    at = at[~edge[at] & ~edge[at + 1]]
+    at = at[~_SPACE[data[at - 1]] & ~_SPACE[data[at + 1]]]
+    wide = np.flatnonzero((data[at - 1] >= 0x80) | (data[at + 1] >= 0x80))
+    before, after = (data.take(at[wide, None] + steps, mode="clip").astype(np.int64) for steps in ([-3, -2, -1], [1, 2, 3]))
+    loose = np.zeros(len(at), dtype=bool)
+    for two, three in ((before[:, 1:], before), (after[:, :2], after)):
+        loose[wide] |= np.isin(two @ [256, 1], _LONG_SPACES) | np.isin(three @ [65536, 256, 1], _LONG_SPACES)
+    return at[~loose]
 
 
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
     The vocabulary's tokens never reach over a space that stands between two visible characters, except
-    that they may begin with it. Texts are cut there, and each distinct piece is encoded once.
+    that they may begin with it. Texts are cut there, and each distinct piece of a slice is looked up once.
     """
 
     def __init__(self, vocabulary: str, end_id: int | None = 0):
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._end = b"" if end_id is None else struct.pack("<I", end_id)
-        self._after_space = _Pieces(self._ids)
-
-    def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        tokens = self._tokenizer.get_vocab()
+        self._after_space = np.zeros(max(tokens.values()) + 1, dtype=bool)
+        self._after_space[[k for token, k in tokens.items() if token.startswith("\u0120")]] = True  # a space, in byte-level spelling
+        self._pieces = _Pieces(self._ids)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece. Single words after a space are encoded as common texts, in which each space starts a new piece."""
+        texts = [p.decode() for p in pieces]
+        words = [k for k, text in enumerate(texts) if text[0] == " " and text.split() == [text[1:]]]
+        found: list[bytes | None] = [None] * len(texts)
+        groups = [words[k : k + 100] for k in range(0, len(words), 100)]
+        for group, ids in zip(groups, self._encode(["".join([texts[k] for k in group]) for group in groups])):
+            starts = (4 * np.flatnonzero(self._after_space[ids])).tolist()
+            if len(starts) == len(group):
+                data = ids.tobytes()
+                for k, start, end in zip(group, starts, [*starts[1:], len(data)]):
+                    found[k] = data[start:end]
+        others = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(others, self._encode([texts[k] for k in others])):
+            found[k] = ids.tobytes()
+        return found
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of every text, in order; null counts as empty."""
+        for some in text_slices(texts, _SLICE_BYTES):
+            head = np.zeros(len(some.data) + 1, dtype=bool)
+            head[some.borders] = head[_lone_spaces(some.data, some.borders)] = True
+            starts = np.flatnonzero(head[:-1])
+            offsets = np.append(starts, len(some.data)).astype(np.int64)
+            pieces = pa.Array.from_buffers(
+                pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(some.data)]).dictionary_encode()
+            codes, at = pieces.indices.to_numpy(), np.searchsorted(starts, some.borders).tolist()
+            ids = self._pieces.of(pieces.dictionary.to_pylist(), np.bincount(codes).tolist())
+            for begin, end in zip(at, at[1:]):
+                yield b"".join([*map(ids.__getitem__, codes[begin:end].tolist()), self._end])
 
     def encode(self, text: str | None) -> bytes:
-        if not text:
-            return self._end
-        first, *rest = _LONE_SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
-        return b"".join([self._ids(first), *map(self._after_space.__getitem__, rest), self._end])
+        return next(self.encode_all(pa.array([text], pa.string())))
 
 
 class _Pieces(dict):
-    """Ids of pieces that follow a space; remembers up to ``limit`` short ones, then starts anew.
+    """Ids of pieces; remembers up to ``limit`` short ones that stood more than once in a slice, then starts anew.
 
     Frequent pieces are soon known again, and memory doesn't grow with the number of different words.
     """
 
-    limit = 1 << 19
+    limit = 1 << 18
 
-    def __init__(self, ids: Callable[[str], bytes]):
+    def __init__(self, ids: Callable[[list[bytes]], list[bytes]]):
         super().__init__()
         self._ids = ids
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._ids(" " + piece)
-        if len(piece) < 40:
-            if len(self) >= self.limit:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def of(self, pieces: list[bytes], counts: list[int]) -> list[bytes]:
+        found = list(map(self.get, pieces))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(new, self._ids([pieces[k] for k in new])):
+            found[k] = ids
+            if counts[k] > 1 and len(pieces[k]) < 40:
+                if len(self) >= self.limit:
+                    self.clear()
+                self[pieces[k]] = ids
+        return found
 
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str, end_id: int) -> Encoder:
     """One encoder for each Python process, so that later tasks know the pieces of earlier ones."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
     return Encoder(vocabulary, end_id)
 
 
@@ -158,9 +210,9 @@ def _write(vocabulary: str, end_id: int, dictionary: bytes) -> Callable[[Iterato
 
         size = 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
                 docs.append(doc)
-                held.append(encoder.encode(text.as_py()))
+                held.append(ids)
                 size += len(held[-1])
                 if len(docs) == _PACK_DOCS or size >= _PACK_BYTES:
                     yield out()

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -51,7 +52,23 @@ def test_empty_table_repeated_rows_and_wrong_dictionary(documents):
 
 
 def test_remembered_pieces_stay_few_and_recent():
-    pieces = _Pieces(str.encode)
+    pieces = _Pieces(lambda new: [p.upper() for p in new])
     pieces.limit = 100
-    assert [pieces[f"w{i}"] for i in range(1000)] == [f" w{i}".encode() for i in range(1000)]
-    assert len(pieces) <= 100 and "w999" in pieces
+    assert [pieces.of([b" w%d" % i], [2])[0] for i in range(1000)] == [b" W%d" % i for i in range(1000)]
+    assert len(pieces) <= 100 and b" w999" in pieces
+
+
+def test_new_words_are_encoded_together(tokenizer):
+    encoder, calls = Encoder(VOCABULARY, None), []
+    encode = encoder._encode
+    encoder._encode = lambda texts: calls.extend(texts) or encode(texts)
+    texts = [f"{i} " + " ".join(f"word{i * 50 + k}" for k in range(50)) for i in range(100)]
+    got = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode_all(pa.array(texts))]
+    assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(calls) == 150  # 5,000 words by hundreds, and the first piece of each text
+
+
+def test_texts_of_one_batch_stay_apart(tokenizer):
+    texts = [*odd_texts(), None, "a\u3000 b", "é\u00a0 ü", "é ü", "x \u2003y"]
+    got = [np.frombuffer(x, "<u4").tolist() for x in Encoder(VOCABULARY, None).encode_all(pa.array(texts))]
+    assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
