@@ -75,7 +75,9 @@ class Encoder:
         self._pieces = _Pieces(self._ids)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Ids of each text; few texts at a time, as the tokenizer's results take far more memory than the ids."""
+        return [np.array(e.ids, "<u4") for k in range(0, len(texts), 50)
+                for e in self._tokenizer.encode_batch_fast(texts[k : k + 50], add_special_tokens=False)]
 
     def _ids(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of each piece. Single words after a space are encoded as common texts, in which each space starts a new piece."""
